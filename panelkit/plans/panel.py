@@ -111,12 +111,15 @@ def dose_period_totals(src: PanelSources, cal: Calendar | None = None) -> DataFr
     return sum_by_period(src.doses, cal.day_map, spec.DOSE_KINDS)
 
 
-def build_panel(src: PanelSources, stamp_gaps: bool = True, cal: Calendar | None = None) -> DataFrame:
+def build_panel(src: PanelSources, stamp_gaps: bool = True, cal: Calendar | None = None,
+                with_gap_flags: bool = False) -> DataFrame:
     """The analysis panel: one row per commune and report date.
 
     With stamp_gaps=False a commune missing from a report keeps the row but
     loses its date and every joined value, as the original job did; the report
-    date is then kept in an extra calendar_date column.
+    date is then kept in an extra calendar_date column. with_gap_flags adds
+    is_gap (no confirmed row) and is_null (a confirmed row with a NULL total),
+    which reports on reporting completeness need.
     """
     cal = cal or build_calendar(src.confirmed)
     grid = densify(src.dim.select(K), cal.dates)
@@ -130,7 +133,8 @@ def build_panel(src: PanelSources, stamp_gaps: bool = True, cal: Calendar | None
              .join(fatal, [K, D], "left")
              .join(doses, [K, D], "left"))
     facts = decumulate(facts, [K], "position", "casos_confirmados", "casos_diarios")
-    facts = facts.withColumn("_gap", F.col("_present").isNull())
+    facts = facts.withColumn("_gap", F.col("_present").isNull())\
+        .withColumn("_null", F.col("_present").isNotNull() & F.col("casos_confirmados").isNull())
     if not stamp_gaps:
         blanked = ["casos_activos", "casos_fallecidos", *spec.DOSE_KINDS]
         facts = facts.select(
@@ -143,4 +147,6 @@ def build_panel(src: PanelSources, stamp_gaps: bool = True, cal: Calendar | None
     numeric = ["codigo_region", "superficie_km2", "poblacion", *spec.PANEL_MEASURES]
     panel = fill_zero(panel, numeric)
     columns = list(spec.PANEL_COLUMNS) + ([] if stamp_gaps else ["calendar_date"])
+    if with_gap_flags:
+        columns += [F.col("_gap").alias("is_gap"), F.col("_null").alias("is_null")]
     return panel.select(*columns)
