@@ -12,28 +12,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit import spec
+from panelkit.functions.parsing import parse_code, to_measure
+from panelkit.functions.rates import per_100k as _rate, ratio as _ratio
 from panelkit.plans.panel import build_calendar, build_panel, current_values, panel_sources
 from panelkit.sources.feeds import load_dimension, load_doses
 from panelkit.sources.tables import Tables
 
 K, D = spec.KEY, spec.DATE
 M = spec.MEASURE_TYPE
-PER_100K = 100000
 
 
 def _panel(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     return build_panel(panel_sources(spark, base_dir), **kw)
 
 
-def _rate(numerator, denominator) -> F.Column:
-    """numerator x 100000 / denominator as a double; NULL when the denominator is 0."""
-    den = denominator.cast("double")
-    return F.when(den != 0, numerator.cast("double") * PER_100K / den)
-
-
-def _ratio(numerator, denominator) -> F.Column:
-    den = denominator.cast("double")
-    return F.when(den != 0, numerator.cast("double") / den)
 
 
 def _trailing_sum(value: str, lower_days: int, upper_days: int) -> F.Column:
@@ -247,7 +239,6 @@ def booster_uptake_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 def dose_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Negative dose entries per commune and dose kind: count, total and how many the panel still adds."""
     raw = Tables(spark, base_dir)[spec.VACCINATIONS.table]
-    from panelkit.functions.parsing import parse_code, to_measure
     rows = raw.select(parse_code("codigo_comuna").alias(K), "dosis", to_measure("cantidad").alias("cantidad"))
     neg = rows.where(F.col(K).isNotNull() & (F.col("cantidad") < 0))
     return neg.groupBy(K, "dosis").agg(F.count("*").alias("n_rows"), F.sum("cantidad").cast(M).alias("total"),
