@@ -56,6 +56,11 @@ class PanelState:
         row = self.store.latest_commit()
         return int(row["label"]) if row else None
 
+    def last_info(self) -> str | None:
+        """The info recorded with the last commit (for example a release watermark)."""
+        row = self.store.latest_commit()
+        return row["info"] if row else None
+
     def _read(self, sub: str) -> DataFrame | None:
         path = self.store.latest_path()
         return None if path is None else self.spark.read.parquet(f"{path}/{sub}")
@@ -68,7 +73,7 @@ class PanelState:
         """Rows that changed in the last committed batch."""
         return self._read("updates")
 
-    def apply(self, observations: DataFrame, batch_id: int) -> bool:
+    def apply(self, observations: DataFrame, batch_id: int, info: str = "") -> bool:
         """Merge one batch of observations (long format) and commit; False when already applied."""
         last = self.last_batch()
         if last is not None and batch_id <= last:
@@ -94,5 +99,5 @@ class PanelState:
         stored = self.spark.read.parquet(f"{path}/result")
         changed = stored if old_result is None else stored.exceptAll(old_result.select(*stored.columns))
         changed.write.parquet(f"{path}/updates")
-        self.store.commit(version, path, str(batch_id), stored.count())
+        self.store.commit(version, path, str(batch_id), stored.count(), info=info)
         return True
