@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.operators.joins import join_small, pin
+from panelkit.operators.joins import join_small, pin_small
 
 
 def with_row_id(df: DataFrame, bucket: str, order: list[str], id_col: str = "id") -> DataFrame:
@@ -21,7 +21,7 @@ def with_row_id(df: DataFrame, bucket: str, order: list[str], id_col: str = "id"
     Ids do not depend on input order or partitioning as long as (bucket, *order)
     is unique. Rows with a NULL bucket sort first, as in an ascending sort.
     The bucket column should have few distinct values (report dates): the
-    per-bucket offsets are materialised, counted and broadcast only within the
+    per-bucket offsets are computed once, counted and broadcast only within the
     size limit.
     """
     counts = df.groupBy(bucket).agg(F.count("*").alias("_n"))
@@ -32,7 +32,7 @@ def with_row_id(df: DataFrame, bucket: str, order: list[str], id_col: str = "id"
     )
     within = Window.partitionBy(bucket).orderBy(*order)
     numbered = df.withColumn("_rn", F.row_number().over(within))
-    offsets = pin(offsets.withColumnRenamed(bucket, "_bucket"))
+    offsets = pin_small(offsets.withColumnRenamed(bucket, "_bucket"))
     joined = join_small(numbered, offsets, numbered[bucket].eqNullSafe(offsets.df["_bucket"])).drop("_bucket")
     return joined.withColumn(id_col, (F.col("_offset") + F.col("_rn") - 1).cast("bigint")).drop("_rn", "_offset")
 

@@ -2,9 +2,8 @@
 
 Plan shape (one lazy plan per panel):
 
-* the report calendar is aggregated from the confirmed feed, materialised in
-  the checkpoint folder and counted, so every later use is a small, checked
-  broadcast;
+* the report calendar is aggregated from the confirmed feed, computed once
+  and counted, so every later use is a small, checked broadcast;
 * each case feed is reduced to its current version per commune and date by one
   partial-then-final aggregation;
 * doses are labelled with their report period by a broadcast join on the day
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.operators.calendar import day_to_report_map, report_calendar, report_periods
-from panelkit.operators.joins import Pinned, pin
+from panelkit.operators.joins import Pinned, pin_small
 from panelkit.operators.panel_ops import decumulate, densify, fill_zero, sum_by_period
 from panelkit.operators.revisions import latest_per_key
 from panelkit.sources.feeds import load_dimension, load_doses, load_fact_feed
@@ -75,9 +74,9 @@ class Calendar:
 
 def build_calendar(confirmed: DataFrame) -> Calendar:
     """Calendar of the confirmed feed's kept rows (codes outside the dimension included)."""
-    dates = pin(report_calendar(confirmed.select(D)))
-    periods = pin(report_periods(dates.df))
-    day_map = pin(day_to_report_map(periods.df))
+    dates = pin_small(report_calendar(confirmed.select(D)))
+    periods = pin_small(report_periods(dates.df))
+    day_map = pin_small(day_to_report_map(periods.df))
     return Calendar(dates, periods, day_map)
 
 

@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -32,7 +33,7 @@ def build_session(master: str = "local[*]", app_name: str = "panelkit",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in RECOMMENDED_CONF.items():
-        if key != "spark.ui.enabled":
+        if not key.startswith("spark.ui."):
             spark.conf.set(key, value)
     return spark
 
