@@ -59,6 +59,19 @@ def parse_date(c: Column | str, date_formats=DATE_FORMATS,
     return expr
 
 
+def parse_date_strict(c: Column | str, date_formats=DATE_FORMATS,
+                      timestamp_formats=TIMESTAMP_FORMATS) -> Column:
+    """Like `parse_date`, but text that is present and unparseable fails the job.
+
+    For columns where a bad value means the whole input is wrong (the report
+    dates themselves) rather than one unusable row.
+    """
+    c = _col(c)
+    parsed = parse_date(c, date_formats, timestamp_formats)
+    message = F.concat(F.lit("unparseable date: "), c)
+    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(message).cast("date")).otherwise(parsed)
+
+
 def date_spelling(c: Column | str) -> Column:
     """Classify how a date text is written: iso, day_first, iso_time, bad or null."""
     c = _col(c)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import spec
@@ -115,6 +115,20 @@ def load_doses(raw: DataFrame) -> LoadedFeed:
     return split_quarantine(type_dose_feed(raw))
 
 
+def read_feed_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Read a published feed from CSV files with a header, every field as text.
+
+    Blank fields become NULL. Columns are selected by header name, so files
+    whose columns come in another order, or carry extra columns, load the same
+    way; the result goes through the same typing as the Parquet tables.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"')
+           .option("inferSchema", False).csv(path))
+    if columns is not None:
+        raw = raw.select(*columns)
+    return raw
+
+
 def load_dimension(raw: DataFrame) -> DataFrame:
     """The commune dimension with declared types; names kept exactly as given."""
     return raw.select(*[F.col(name).try_cast(dtype).alias(name) for name, dtype in spec.DIMENSION_COLUMNS])
