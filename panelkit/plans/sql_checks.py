@@ -66,7 +66,7 @@ dose AS (SELECT v.k, c.d, {doses} FROM vac_ok v JOIN cal c ON v.d > c.prev AND v
 grid AS (SELECT dim.*, cal.d, cal.prev FROM dim CROSS JOIN cal)"""
 
 
-def _panel_select(compat: bool = False) -> str:
+def panel_select(compat: bool = False) -> str:
     doses = ",\n       ".join(
         (f"CAST(CASE WHEN cc.k IS NULL THEN 0 ELSE COALESCE(dose.{k}, 0) END AS DECIMAL(18,1)) AS {k}" if compat
          else f"CAST(COALESCE(dose.{k}, 0) AS DECIMAL(18,1)) AS {k}") for k in spec.DOSE_KINDS)
@@ -90,12 +90,12 @@ LEFT JOIN fat_cur f ON f.k = g.k AND f.d = g.d
 LEFT JOIN dose ON dose.k = g.k AND dose.d = g.d"""
 
 
-COMMUNE_PANEL_SQL = f"WITH {panel_ctes()}\n{_panel_select()}"
+COMMUNE_PANEL_SQL = f"WITH {panel_ctes()}\n{panel_select()}"
 
-COMMUNE_PANEL_GAP_COMPAT_SQL = f"WITH {panel_ctes()}\n{_panel_select(compat=True)}"
+COMMUNE_PANEL_GAP_COMPAT_SQL = f"WITH {panel_ctes()}\n{panel_select(compat=True)}"
 
 _AS_OF_FILTER = "loaded_at <= TIMESTAMP '2022-03-31 23:59:59'"
-PANEL_AS_OF_SQL = f"WITH {panel_ctes(_AS_OF_FILTER)}\n{_panel_select()}"
+PANEL_AS_OF_SQL = f"WITH {panel_ctes(_AS_OF_FILTER)}\n{panel_select()}"
 
 REPORT_CALENDAR_SQL = f"""
 WITH conf AS ({_typed_feed('confirmed_cases', 'casos_confirmados')})
