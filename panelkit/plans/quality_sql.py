@@ -128,3 +128,24 @@ gd AS (SELECT codigo_comuna, COUNT(*) FILTER (WHERE is_gap OR casos_confirmados
        FROM g GROUP BY codigo_comuna)
 SELECT last.codigo_comuna, last.last_total, s.delta_sum, gd.gap_dates, s.delta_sum = last.last_total AS consistent
 FROM last JOIN s ON s.codigo_comuna = last.codigo_comuna JOIN gd ON gd.codigo_comuna = last.codigo_comuna"""
+
+# The download log -----------------------------------------------------------------------------
+
+_NOW = "TIMESTAMP '2022-12-31 12:00:00'"
+SOURCE_FRESHNESS_SQL = f"""WITH s AS (
+SELECT feed, regexp_replace(regexp_extract(path, '[^/]*$'), '\\.csv$', '') AS shard,
+       MAX(CASE WHEN http_status = 200 AND size_bytes > 0 THEN modified_at END) AS last_good
+FROM landed_files GROUP BY ALL)
+SELECT feed, shard, last_good,
+       CAST(floor((epoch_us({_NOW}) - epoch_us(last_good)) / 1e6) AS BIGINT) AS age_seconds,
+       COALESCE(epoch_us({_NOW}) - epoch_us(last_good) < CAST(86400000000 AS BIGINT), FALSE) AS fresh
+FROM s"""
+
+LANDED_FILE_AUDIT_SQL = """WITH f AS (
+SELECT feed, CAST(modified_at AS DATE) AS day, path, COALESCE(http_status = 200, FALSE) AS ok, size_bytes, row_count
+FROM landed_files)
+SELECT feed, day, COUNT(*) AS attempts, COUNT(*) FILTER (WHERE NOT ok) AS failures,
+       COUNT(*) FILTER (WHERE ok AND size_bytes = 0) AS empty,
+       CAST(COALESCE(SUM(CASE WHEN ok THEN row_count END), 0) AS BIGINT) AS rows_landed,
+       COUNT(*) > COUNT(DISTINCT path) AS retried
+FROM f GROUP BY feed, day"""

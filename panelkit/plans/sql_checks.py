@@ -162,3 +162,12 @@ COMMUNE_DIMENSION_LOAD_SQL = """
 SELECT codigo_comuna, comuna, region, codigo_region, CAST(poblacion AS DECIMAL(18,1)) AS poblacion,
        CAST(superficie_km2 AS DECIMAL(18,2)) AS superficie_km2
 FROM communes"""
+
+FEED_OBSERVATIONS_LONG_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS feed, codigo_comuna, fecha, '{m}' AS measure, {m} AS value, "
+     f"CAST(NULL AS BIGINT) AS centro_id, loaded_at FROM ({sql})"
+     for t, m, sql in (("confirmed_cases", "casos_confirmados", CONFIRMED_FEED_LOAD_SQL),
+                       ("active_cases", "casos_activos", ACTIVE_FEED_LOAD_SQL),
+                       ("fatal_cases", "casos_fallecidos", FATAL_FEED_LOAD_SQL))]
+    + [f"SELECT 'vaccinations' AS feed, codigo_comuna, fecha, dosis AS measure, cantidad AS value, "
+       f"centro_id, loaded_at FROM ({VACCINATION_FEED_LOAD_SQL})"])
