@@ -121,7 +121,7 @@ PANEL_AS_OF = "2022-03-31 23:59:59"
 
 def panel_as_of(spark: SparkSession, base_dir: str, as_of: str = PANEL_AS_OF) -> DataFrame:
     """The panel as it stood at `as_of`: only fact rows released at or before then."""
-    return build_panel(panel_sources(spark, base_dir).released(as_of, inclusive=True))
+    return build_panel(panel_sources(spark, base_dir, until=as_of))
 
 
 def pinned_panel(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from panelkit import spec
 from panelkit.plans.panel import build_panel, panel_sources
 from panelkit.session import work_dir
+from panelkit.sources.tables import Tables
 from panelkit.streaming.observations import observations_from_sources
 from panelkit.streaming.state import PanelState
 
@@ -42,11 +43,7 @@ class IncrementalPanel:
         wm = self.watermark()
         if wm is not None and str(run_time) <= wm:
             return False
-        released = F.col(spec.LOADED_AT)
-        window = released <= F.to_timestamp(F.lit(str(run_time)))
-        if wm is not None:
-            window = window & (released > F.to_timestamp(F.lit(wm)))
-        obs = observations_from_sources(panel_sources(self.spark, self.base_dir)).where(window)
+        obs = observations_from_sources(panel_sources(self.spark, self.base_dir, after=wm, until=run_time))
         return self.state.apply(obs, 0 if last is None else last + 1, info=str(run_time))
 
     def panel(self) -> DataFrame | None:
@@ -55,10 +52,16 @@ class IncrementalPanel:
 
 
 def release_schedule(spark: SparkSession, base_dir: str, every_days: int = 120) -> list[str]:
-    """Run times every `every_days` from the first release to the last one (inclusive)."""
-    src = panel_sources(spark, base_dir)
-    bounds = observations_from_sources(src).agg(F.min(spec.LOADED_AT).alias("lo"),
-                                                F.max(spec.LOADED_AT).alias("hi")).first()
+    """Run times every `every_days` from the first release to the last one (inclusive).
+
+    Taken from the release times of all fact rows, usable or not; one column is
+    read, nothing is parsed."""
+    t = Tables(spark, base_dir)
+    releases = None
+    for feed in spec.FACT_FEEDS:
+        col = t[feed.table].select(F.col(spec.LOADED_AT).cast("timestamp").alias(spec.LOADED_AT))
+        releases = col if releases is None else releases.unionByName(col)
+    bounds = releases.agg(F.min(spec.LOADED_AT).alias("lo"), F.max(spec.LOADED_AT).alias("hi")).first()
     if bounds["lo"] is None:
         return []
     times, t = [], bounds["lo"]

@@ -51,15 +51,41 @@ class PanelSources:
                        fatal=self.fatal.where(keep), doses=self.doses.where(keep))
 
 
-def panel_sources(spark: SparkSession, base_dir: str) -> PanelSources:
-    """Read and type the five panel inputs below `base_dir`."""
+def released_between(raw: DataFrame, after: dt.datetime | str | None = None,
+                     until: dt.datetime | str | None = None) -> DataFrame:
+    """Raw feed rows with `after` < loaded_at <= `until` (either bound optional).
+
+    The bounds are literals of the column's own type, so the condition reaches
+    the Parquet scan as a pushed filter and runs before any parsing.
+    """
+    ts_type = raw.schema[spec.LOADED_AT].dataType
+    cond = None
+    if after is not None:
+        cond = F.col(spec.LOADED_AT) > F.lit(str(after)).cast(ts_type)
+    if until is not None:
+        upper = F.col(spec.LOADED_AT) <= F.lit(str(until)).cast(ts_type)
+        cond = upper if cond is None else cond & upper
+    return raw if cond is None else raw.where(cond)
+
+
+def panel_sources(spark: SparkSession, base_dir: str, after: dt.datetime | str | None = None,
+                  until: dt.datetime | str | None = None) -> PanelSources:
+    """Read and type the five panel inputs below `base_dir`.
+
+    With `after` / `until`, only fact rows released in (after, until] are read;
+    the dimension is always read whole.
+    """
     t = Tables(spark, base_dir)
+
+    def raw(feed: spec.FactFeed) -> DataFrame:
+        return released_between(t[feed.table], after, until)
+
     return PanelSources(
         dim=load_dimension(t[spec.DIMENSION_TABLE]),
-        confirmed=load_fact_feed(t[spec.CONFIRMED.table], spec.CONFIRMED).kept,
-        active=load_fact_feed(t[spec.ACTIVE.table], spec.ACTIVE).kept,
-        fatal=load_fact_feed(t[spec.FATAL.table], spec.FATAL).kept,
-        doses=load_doses(t[spec.VACCINATIONS.table]).kept,
+        confirmed=load_fact_feed(raw(spec.CONFIRMED), spec.CONFIRMED).kept,
+        active=load_fact_feed(raw(spec.ACTIVE), spec.ACTIVE).kept,
+        fatal=load_fact_feed(raw(spec.FATAL), spec.FATAL).kept,
+        doses=load_doses(raw(spec.VACCINATIONS)).kept,
     )
 
 

@@ -10,6 +10,10 @@ row, with an ordinary Spark write that is itself atomic per job. Readers see
 only committed versions, so a run stopped midway leaves nothing visible and
 the next run simply writes a new folder. Nothing is ever overwritten or
 deleted, and no path that is being read is written to.
+
+A store has one writer at a time. The writer remembers the newest commit it
+has read or written, so a run reads the commit log once instead of before
+every step; a restarted run is a new store object and reads the log again.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version bigint, path string, label string, rows bigint, committed_at string, info string"
@@ -30,6 +34,8 @@ class VersionStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest = None
+        self._latest_known = False
 
     @property
     def commit_log(self) -> str:
@@ -43,10 +49,12 @@ class VersionStore:
 
     def latest_commit(self):
         """The newest commit row (version, path, label, ...), or None when nothing is committed."""
+        if self._latest_known:
+            return self._latest
         log = self.commits()
-        if log is None:
-            return None
-        return log.orderBy(F.col("version").desc()).limit(1).first()
+        latest = None if log is None else log.orderBy(F.col("version").desc()).limit(1).first()
+        self._latest, self._latest_known = latest, True
+        return latest
 
     def latest_path(self) -> str | None:
         row = self.latest_commit()
@@ -68,3 +76,5 @@ class VersionStore:
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
         row = self.spark.createDataFrame([(version, path, label, rows, stamp, info)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").json(self.commit_log)
+        self._latest = Row(version=version, path=path, label=label, rows=rows, committed_at=stamp, info=info)
+        self._latest_known = True
