@@ -72,8 +72,8 @@ def write_json_array(df: DataFrame, path: str, order_col: str = "id") -> None:
     """One JSON array of row objects (without the order column), rows in order.
 
     Lines are '[', one object per line with a leading comma on all but the
-    first, then ']'. An empty table gives '[' and ']'. The first id comes from a
-    scalar subquery, so the rows are never gathered to decide where commas go.
+    first, then ']'. An empty table gives '[' and ']'. The first id comes from one
+    aggregate, so the rows are never gathered to decide where commas go.
     """
     spark = df.sparkSession
     cols = [c for c in df.columns if c != order_col]
