@@ -1,40 +1,80 @@
 """Output order: gap-free row ids and ordered previews.
 
-A global ``row_number()`` without a partition runs on one task and
-``monotonically_increasing_id`` leaves gaps. Ids here are numbered inside
-ordered buckets (the leading sort column) and shifted by the number of rows in
-earlier buckets. The offsets come from one row per bucket, so only that small
-table is ordered globally.
+A global ``row_number()`` without a partition runs on one task, a window per
+leading column (say, per report date) puts a whole date in one task, and
+``monotonically_increasing_id`` leaves gaps. Ids here are numbered inside key
+ranges: range boundaries are taken from a small fixed-seed sample of the keys,
+every row is assigned to its range by comparing its key with the boundaries,
+rows are numbered inside their range, and each range is shifted by the number
+of rows in earlier ranges. The range of a row is a pure function of its key,
+so a recomputed task (after a lost executor) gives the same ids; only the
+per-range counts, one row per range, are ordered globally.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.joins import join_small, pin_small
 
+# Sampled keys per range used to place the boundaries; the sample is bounded
+# by this times the number of ranges, whatever the size of the input.
+SAMPLE_PER_RANGE = 64
+SAMPLE_SEED = 17
 
-def with_row_id(df: DataFrame, bucket: str, order: list[str], id_col: str = "id") -> DataFrame:
-    """Add a zero-based, gap-free id in the order (bucket, *order).
 
-    Ids do not depend on input order or partitioning as long as (bucket, *order)
-    is unique. Rows with a NULL bucket sort first, as in an ascending sort.
-    The bucket column should have few distinct values (report dates): the
-    per-bucket offsets are computed once, counted and broadcast only within the
-    size limit.
+def _null_first(row: tuple) -> tuple:
+    return tuple((v is not None, v) for v in row)
+
+
+def _range_index(key: Column, bounds: list[Column]) -> Column:
+    """Index of the range holding `key`: the number of boundaries at or below it (a binary search)."""
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key >= bounds[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
+    return search(0, len(bounds))
+
+
+def key_ranges(df: DataFrame, order: list[str], ranges: int) -> Column:
+    """A column giving each row's key range (0 .. ranges-1), ranges ascending in `order`."""
+    total = df.count()
+    if total == 0 or ranges <= 1:
+        return F.lit(0)
+    fraction = min(1.0, SAMPLE_PER_RANGE * ranges / total)
+    sample = sorted((tuple(r) for r in df.select(*order).sample(fraction=fraction, seed=SAMPLE_SEED).collect()),
+                    key=_null_first)
+    picks = []
+    for i in range(1, ranges):
+        b = sample[min(len(sample) - 1, i * len(sample) // ranges)] if sample else None
+        if b is not None and (not picks or _null_first(b) > _null_first(picks[-1])):
+            picks.append(b)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    key = F.struct(*[F.col(c) for c in order])
+    bounds = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, b)]) for b in picks]
+    return _range_index(key, bounds) if bounds else F.lit(0)
+
+
+def with_row_id(df: DataFrame, order: list[str], id_col: str = "id",
+                ranges: int | None = None) -> DataFrame:
+    """Add a zero-based, gap-free id in the ascending order of `order` (NULLs first).
+
+    The columns of `order` must identify a row. `ranges` defaults to the
+    session's shuffle partitions; no task numbers more than one key range.
     """
-    counts = df.groupBy(bucket).agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        bucket,
-        (F.sum("_n").over(Window.orderBy(F.col(bucket).asc_nulls_first())
-                          .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")).alias("_offset"),
-    )
-    within = Window.partitionBy(bucket).orderBy(*order)
-    numbered = df.withColumn("_rn", F.row_number().over(within))
-    offsets = pin_small(offsets.withColumnRenamed(bucket, "_bucket"))
-    joined = join_small(numbered, offsets, numbered[bucket].eqNullSafe(offsets.df["_bucket"])).drop("_bucket")
-    return joined.withColumn(id_col, (F.col("_offset") + F.col("_rn") - 1).cast("bigint")).drop("_rn", "_offset")
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parted = df.withColumn("_range", key_ranges(df, order, n))
+    counts = parted.groupBy("_range").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = pin_small(counts.select("_range", (F.sum("_n").over(before) - F.col("_n")).alias("_offset")))
+    within = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    numbered = parted.withColumn("_rn", F.row_number().over(within))
+    numbered = join_small(numbered, offsets, "_range")
+    return numbered.withColumn(id_col, (F.col("_offset") + F.col("_rn") - 1).cast("bigint")) \
+        .drop("_range", "_rn", "_offset")
 
 
 def preview(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:

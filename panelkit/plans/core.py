@@ -131,7 +131,7 @@ def pinned_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def numbered_panel(panel: DataFrame) -> DataFrame:
     """The panel with its gap-free id in output order (fecha, then codigo_comuna), id first."""
-    numbered = with_row_id(panel, D, [K])
+    numbered = with_row_id(panel, [D, K])
     return numbered.select("id", *panel.columns)
 
 
