@@ -80,3 +80,33 @@ def with_row_id(df: DataFrame, order: list[str], id_col: str = "id",
 def preview(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:
     """The first n rows in the given order (a top-n sort, not a full sort)."""
     return df.orderBy(*order).limit(n)
+
+
+def rank_within(df: DataFrame, group: str, value: str, rank_col: str = "rank",
+                ranges: int | None = None) -> DataFrame:
+    """Add SQL ``rank()`` of `value` in descending order within `group`: 1 + the rows of
+    the group with a strictly higher value, so ties share a rank. `value` must not be NULL.
+
+    The distinct values are counted first (a partial aggregation, so a value
+    shared by a large part of the rows is one row), numbered inside key ranges
+    as in `with_row_id` with running sums of their counts, and the ranks are
+    joined back to the rows on (group, value). No task holds a whole group.
+    """
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    vals = df.groupBy(group, value).agg(F.count("*").alias("_m"))
+    vals = vals.withColumn("_range", key_ranges(vals, [group, value], n))
+    local = Window.partitionBy("_range", group).orderBy(F.col(value).asc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    vals = vals.withColumn("_cum", F.sum("_m").over(local))
+    per_range = vals.groupBy("_range", group).agg(F.sum("_m").alias("_rm"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = per_range.select(
+        "_range", group,
+        (F.sum("_rm").over(earlier) - F.col("_rm")).alias("_before"),
+        F.sum("_rm").over(Window.partitionBy(group)).alias("_total"),
+    )
+    offsets = pin_small(totals)
+    ranked = join_small(vals, offsets, ["_range", group]).select(
+        group, value, (F.col("_total") - F.col("_before") - F.col("_cum") + 1).cast("int").alias(rank_col))
+    return df.join(ranked, [group, value])

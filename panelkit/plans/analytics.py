@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.functions.parsing import parse_code, to_measure
+from panelkit.operators.ordering import rank_within
 from panelkit.functions.rates import per_100k as _rate, ratio as _ratio
 from panelkit.plans.panel import build_calendar, build_panel, current_values, panel_sources
 from panelkit.sources.feeds import load_dimension, load_doses
@@ -203,9 +204,8 @@ def coverage_rank_in_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Communes ranked within their region by complete-scheme coverage; ties share a rank."""
     src = panel_sources(spark, base_dir)
     cov = coverage(build_panel(src), src.dim).where(F.col("complete_share").isNotNull())
-    joined = cov.join(src.dim.select(K, "codigo_region"), K)
-    w = Window.partitionBy("codigo_region").orderBy(F.col("complete_share").desc())
-    return joined.select(K, "codigo_region", "complete_share", F.rank().over(w).cast("int").alias("rank"))
+    joined = cov.join(src.dim.select(K, "codigo_region"), K).select(K, "codigo_region", "complete_share")
+    return rank_within(joined, "codigo_region", "complete_share").select(K, "codigo_region", "complete_share", "rank")
 
 
 def _counted_doses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from panelkit.operators.ordering import with_row_id
+from panelkit.operators.ordering import rank_within, with_row_id
 
 
 def _expected(rows):
@@ -37,3 +37,17 @@ def test_row_ids_do_not_depend_on_input_partitioning(spark):
     ids_a = {(r["a"], r["b"]): r["id"] for r in with_row_id(a, ["a", "b"], ranges=9).collect()}
     ids_b = {(r["a"], r["b"]): r["id"] for r in with_row_id(b, ["a", "b"], ranges=9).collect()}
     assert ids_a == ids_b == _expected(rows)
+
+
+@pytest.mark.parametrize("ranges", [1, 4, 13])
+def test_rank_within_matches_sql_rank(spark, ranges):
+    rng = random.Random(9)
+    # one value shared by a third of the rows of group 1, to exercise a hot tie
+    rows = [(i, 1, 0.5) for i in range(300)]
+    rows += [(300 + i, rng.choice([1, 2, 3]), float(rng.randrange(0, 60))) for i in range(600)]
+    df = spark.createDataFrame(rows, "k int, g int, v double")
+    got = {r["k"]: r["rank"] for r in rank_within(df, "g", "v", ranges=ranges).collect()}
+    want = {}
+    for k, g, v in rows:
+        want[k] = 1 + sum(1 for _, g2, v2 in rows if g2 == g and v2 > v)
+    assert got == want
