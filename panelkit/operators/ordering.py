@@ -82,31 +82,42 @@ def preview(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def rank_within(df: DataFrame, group: str, value: str, rank_col: str = "rank",
-                ranges: int | None = None) -> DataFrame:
-    """Add SQL ``rank()`` of `value` in descending order within `group`: 1 + the rows of
-    the group with a strictly higher value, so ties share a rank. `value` must not be NULL.
+def cumulative_counts(df: DataFrame, groups: list[str], value: str, ranges: int | None = None) -> DataFrame:
+    """One row per group and distinct non-NULL value: its count `_m`, the count `_cum`
+    of the group's rows at or below it, and the group's row count `_total`.
 
     The distinct values are counted first (a partial aggregation, so a value
-    shared by a large part of the rows is one row), numbered inside key ranges
-    as in `with_row_id` with running sums of their counts, and the ranks are
-    joined back to the rows on (group, value). No task holds a whole group.
+    shared by a large part of the rows is one row), given running sums inside
+    sampled key ranges, and shifted by the rows of the group in earlier ranges.
+    No task holds a whole group, only one key range.
     """
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.groupBy(group, value).agg(F.count("*").alias("_m"))
-    vals = vals.withColumn("_range", key_ranges(vals, [group, value], n))
-    local = Window.partitionBy("_range", group).orderBy(F.col(value).asc()) \
+    vals = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("_m"))
+    vals = vals.withColumn("_range", key_ranges(vals, [*groups, value], n))
+    local = Window.partitionBy("_range", *groups).orderBy(F.col(value).asc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    vals = vals.withColumn("_cum", F.sum("_m").over(local))
-    per_range = vals.groupBy("_range", group).agg(F.sum("_m").alias("_rm"))
-    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = per_range.select(
-        "_range", group,
+    vals = vals.withColumn("_local", F.sum("_m").over(local))
+    per_range = vals.groupBy("_range", *groups).agg(F.sum("_m").alias("_rm"))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    offsets = pin_small(per_range.select(
+        "_range", *groups,
         (F.sum("_rm").over(earlier) - F.col("_rm")).alias("_before"),
-        F.sum("_rm").over(Window.partitionBy(group)).alias("_total"),
-    )
-    offsets = pin_small(totals)
-    ranked = join_small(vals, offsets, ["_range", group]).select(
-        group, value, (F.col("_total") - F.col("_before") - F.col("_cum") + 1).cast("int").alias(rank_col))
+        F.sum("_rm").over(Window.partitionBy(*groups)).alias("_total"),
+    ))
+    return join_small(vals, offsets, ["_range", *groups]).select(
+        *groups, value, "_m", (F.col("_before") + F.col("_local")).alias("_cum"), "_total")
+
+
+def rank_within(df: DataFrame, group: str, value: str, rank_col: str = "rank",
+                ranges: int | None = None) -> DataFrame:
+    """Add SQL ``rank()`` of `value` in descending order within `group`: 1 + the rows of
+    the group with a strictly higher value, so ties share a rank. `value` must not be NULL.
+
+    Ranks come from `cumulative_counts` and are joined back to the rows on
+    (group, value), so no task holds a whole group.
+    """
+    counted = cumulative_counts(df, [group], value, ranges)
+    ranked = counted.select(group, value, (F.col("_total") - F.col("_cum") + 1).cast("int").alias(rank_col))
     return df.join(ranked, [group, value])

@@ -1,51 +1,33 @@
 """Exact order statistics without collecting a group into one task.
 
 ``nearest_rank_quantiles`` finds, per group, the least value at or below which
-at least a fraction p of the values lie. It works in two aggregation passes:
-
-1. a histogram of coarse buckets per group (one row per group and bucket)
-   locates the bucket that holds each target rank;
-2. only the rows of those buckets are counted per exact value, and a running
-   count over that small table picks the value.
-
-Both passes are partial-then-final aggregations, so a group holding a large
-share of the rows is never gathered in one place; only histogram rows are
-ordered by window functions.
+at least a fraction p of the group's values lie. The distinct values are
+counted and given running counts by `cumulative_counts` (key ranges, no
+whole group in one task); the quantile is the one value whose running count
+first reaches ceil(p x n).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.ordering import cumulative_counts
+
 
 def nearest_rank_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
-                           coarse_width: float) -> DataFrame:
+                           ranges: int | None = None) -> DataFrame:
     """One row per group with one column per named probability (NULL values are ignored)."""
-    rows = df.where(F.col(value).isNotNull())
-    bucket = F.floor(F.col(value) / F.lit(coarse_width)).cast("bigint")
-    hist = rows.groupBy(*groups, bucket.alias("_b")).agg(F.count("*").alias("_n"))
-    ordered = Window.partitionBy(*groups).orderBy("_b")
-    hist = hist.withColumn("_cum", F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    hist = hist.withColumn("_total", F.sum("_n").over(Window.partitionBy(*groups)))
-
-    targets = []
+    counted = cumulative_counts(df, groups, value, ranges)
+    picks = []
     for name, p in probs.items():
-        target = F.ceil(F.col("_total") * F.lit(p)).cast("bigint")
-        target = F.greatest(target, F.lit(1))
-        chosen = (hist.where((F.col("_cum") >= target) & (F.col("_cum") - F.col("_n") < target))
-                  .select(*groups, "_b", (target - (F.col("_cum") - F.col("_n"))).alias("_rank_in_bucket"),
-                          F.lit(name).alias("_q")))
-        targets.append(chosen)
-    wanted = targets[0]
-    for t in targets[1:]:
-        wanted = wanted.unionByName(t)
-
-    in_buckets = rows.select(*groups, bucket.alias("_b"), F.col(value).alias("_v"))\
-        .join(wanted.select(*groups, "_b").distinct(), [*groups, "_b"], "left_semi")
-    counts = in_buckets.groupBy(*groups, "_b", "_v").agg(F.count("*").alias("_n"))
-    within = Window.partitionBy(*groups, "_b").orderBy("_v")
-    counts = counts.withColumn("_cum", F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    picked = counts.join(wanted, [*groups, "_b"])\
-        .where((F.col("_cum") >= F.col("_rank_in_bucket")) & (F.col("_cum") - F.col("_n") < F.col("_rank_in_bucket")))
-    return picked.groupBy(*groups).pivot("_q", list(probs)).agg(F.first("_v"))
+        # ceil(n x p) in decimal arithmetic: in floating point, n x 0.95 can land just above an integer
+        target = F.greatest(F.ceil(F.col("_total") * F.lit(Decimal(str(p)))).cast("bigint"), F.lit(1))
+        picks.append(counted.where((F.col("_cum") >= target) & (F.col("_cum") - F.col("_m") < target))
+                     .select(*groups, F.lit(name).alias("_q"), F.col(value).alias("_v")))
+    chosen = picks[0]
+    for more in picks[1:]:
+        chosen = chosen.unionByName(more)
+    return chosen.groupBy(*groups).pivot("_q", list(probs)).agg(F.first("_v"))

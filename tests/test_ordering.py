@@ -51,3 +51,19 @@ def test_rank_within_matches_sql_rank(spark, ranges):
     for k, g, v in rows:
         want[k] = 1 + sum(1 for _, g2, v2 in rows if g2 == g and v2 > v)
     assert got == want
+
+
+def test_nearest_rank_quantiles_match_sorting(spark):
+    from panelkit.operators.stats import nearest_rank_quantiles
+    rng = random.Random(3)
+    rows = [("a", 7.0)] * 400 + [("a", float(rng.randrange(0, 1000))) for _ in range(800)]
+    rows += [("b", rng.random()) for _ in range(37)] + [("b", None)] * 5 + [("c", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"p50": 0.5, "p95": 0.95, "p05": 0.05}
+    got = {r["g"]: r for r in nearest_rank_quantiles(df, ["g"], "v", probs, ranges=6).collect()}
+    for g in ("a", "b", "c"):
+        values = sorted(v for k, v in rows if k == g and v is not None)
+        n = len(values)
+        for name, p in probs.items():
+            rank = max(1, -(-n * int(p * 100) // 100))
+            assert got[g][name] == values[rank - 1]
