@@ -39,7 +39,11 @@ class Pinned:
 
 
 def pin_small(df: DataFrame) -> Pinned:
-    """Compute a small derived table once (kept in storage) and count it, in one job."""
+    """Compute a derived table once (kept in executor storage, spilling to disk) and count it, in one job.
+
+    Meant for tables reused by several steps of one job; a lost block is
+    recomputed from its lineage.
+    """
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     return Pinned(stored, stored.count())
 

@@ -38,9 +38,12 @@ def _range_index(key: Column, bounds: list[Column]) -> Column:
     return search(0, len(bounds))
 
 
-def key_ranges(df: DataFrame, order: list[str], ranges: int) -> Column:
-    """A column giving each row's key range (0 .. ranges-1), ranges ascending in `order`."""
-    total = df.count()
+def key_ranges(df: DataFrame, order: list[str], ranges: int, total: int | None = None) -> Column:
+    """A column giving each row's key range (0 .. ranges-1), ranges ascending in `order`.
+
+    `total` is the row count of `df` when already known.
+    """
+    total = df.count() if total is None else total
     if total == 0 or ranges <= 1:
         return F.lit(0)
     fraction = min(1.0, SAMPLE_PER_RANGE * ranges / total)
@@ -87,14 +90,15 @@ def cumulative_counts(df: DataFrame, groups: list[str], value: str, ranges: int
     of the group's rows at or below it, and the group's row count `_total`.
 
     The distinct values are counted first (a partial aggregation, so a value
-    shared by a large part of the rows is one row), given running sums inside
-    sampled key ranges, and shifted by the rows of the group in earlier ranges.
-    No task holds a whole group, only one key range.
+    shared by a large part of the rows is one row) and kept in executor storage
+    for the sampling and the sums; they get running sums inside sampled key
+    ranges and are shifted by the rows of the group in earlier ranges. No task
+    holds a whole group, only one key range.
     """
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("_m"))
-    vals = vals.withColumn("_range", key_ranges(vals, [*groups, value], n))
+    counted = pin_small(df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("_m")))
+    vals = counted.df.withColumn("_range", key_ranges(counted.df, [*groups, value], n, counted.rows))
     local = Window.partitionBy("_range", *groups).orderBy(F.col(value).asc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     vals = vals.withColumn("_local", F.sum("_m").over(local))
