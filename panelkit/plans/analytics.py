@@ -200,6 +200,32 @@ def dose_completion_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.select(K, D, (F.col("primera_dosis") - F.col("segunda_dosis")).cast(M).alias("gap"))
 
 
+def regional_vaccination_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region, the shares of residents with a first dose, a complete scheme and a booster
+    by the last report date, weighted by population (region doses over region residents)."""
+    src = panel_sources(spark, base_dir)
+    totals = build_panel(src).groupBy(K).agg(*[F.sum(c).alias(c) for c in spec.DOSE_KINDS])
+    joined = src.dim.select(K, "codigo_region", "region", "poblacion").join(totals, K, "left")
+    region = joined.groupBy("codigo_region").agg(
+        F.min("region").alias("region"), F.count("*").alias("n_communes"),
+        F.sum("poblacion").cast(M).alias("poblacion"),
+        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in spec.DOSE_KINDS])
+    pop = F.col("poblacion")
+    return region.select(
+        "codigo_region", "region", "n_communes", "poblacion",
+        _ratio(F.col("primera_dosis") + F.col("unica_dosis"), pop).alias("first_share"),
+        _ratio(F.col("segunda_dosis") + F.col("unica_dosis"), pop).alias("complete_share"),
+        _ratio(F.col("dosis_refuerzo"), pop).alias("booster_share"))
+
+
+def dose_kind_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communes and report dates where more second doses than first doses have been given in
+    total: a second dose needs a first one, so an excess points at mislabelled dose kinds."""
+    c = cumulative_dose_columns(_panel(spark, base_dir))
+    excess = (F.col("segunda_dosis") - F.col("primera_dosis")).cast(M)
+    return c.where(excess > 0).select(K, D, "primera_dosis", "segunda_dosis", excess.alias("excess"))
+
+
 def coverage_rank_in_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Communes ranked within their region by complete-scheme coverage; ties share a rank."""
     src = panel_sources(spark, base_dir)

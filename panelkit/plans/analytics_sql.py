@@ -171,3 +171,19 @@ f AS (SELECT k, dosis, MIN(d) AS first_day FROM counted WHERE q > 0 GROUP BY k,
 SELECT f.k AS codigo_comuna, f.dosis, f.first_day, SUM(c.q) AS first_doses
 FROM f JOIN counted c ON c.k = f.k AND c.dosis = f.dosis AND c.d = f.first_day
 GROUP BY f.k, f.dosis, f.first_day"""
+
+REGIONAL_VACCINATION_COVERAGE_SQL = f"""WITH {_P},
+t AS (SELECT codigo_comuna, {', '.join(f'SUM({k}) AS {k}' for k in _DOSES)} FROM p GROUP BY codigo_comuna),
+r AS (SELECT c.codigo_region, MIN(c.region) AS region, COUNT(*) AS n_communes,
+             CAST(SUM(c.poblacion) AS DECIMAL(18,1)) AS poblacion,
+             {', '.join(f'SUM(COALESCE(t.{k}, 0)) AS {k}' for k in _DOSES)}
+      FROM communes c LEFT JOIN t ON t.codigo_comuna = c.codigo_comuna GROUP BY c.codigo_region)
+SELECT codigo_region, region, n_communes, poblacion,
+       {_share('primera_dosis + unica_dosis', 'poblacion')} AS first_share,
+       {_share('segunda_dosis + unica_dosis', 'poblacion')} AS complete_share,
+       {_share('dosis_refuerzo', 'poblacion')} AS booster_share
+FROM r"""
+
+DOSE_KIND_CONSISTENCY_SQL = f"""WITH {_P}, {_CUMULATIVE}
+SELECT codigo_comuna, fecha, primera_dosis, segunda_dosis, segunda_dosis - primera_dosis AS excess
+FROM cd WHERE segunda_dosis > primera_dosis"""

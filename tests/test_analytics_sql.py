@@ -25,6 +25,8 @@ CASES = [
     (analytics.dose_corrections, analytics_sql.DOSE_CORRECTIONS_SQL),
     (analytics.centre_activity, analytics_sql.CENTRE_ACTIVITY_SQL),
     (analytics.first_dose_dates, analytics_sql.FIRST_DOSE_DATES_SQL),
+    (analytics.regional_vaccination_coverage, analytics_sql.REGIONAL_VACCINATION_COVERAGE_SQL),
+    (analytics.dose_kind_consistency, analytics_sql.DOSE_KIND_CONSISTENCY_SQL),
 ]
 
 
