@@ -112,7 +112,8 @@ def commune_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def commune_panel_gap_compat(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The panel with the original job's gap handling (gap rows lose their date and joined values)."""
+    """The panel in the compatibility layout for existing consumers: a commune missing from a report
+    keeps its row but loses the date and every joined value."""
     return build_panel(panel_sources(spark, base_dir), stamp_gaps=False)
 
 

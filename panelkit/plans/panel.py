@@ -141,8 +141,8 @@ def build_panel(src: PanelSources, stamp_gaps: bool = True, cal: Calendar | None
     """The analysis panel: one row per commune and report date.
 
     With stamp_gaps=False a commune missing from a report keeps the row but
-    loses its date and every joined value, as the original job did; the report
-    date is then kept in an extra calendar_date column. with_gap_flags adds
+    loses its date and every joined value (the compatibility layout); the
+    report date is then kept in an extra calendar_date column. with_gap_flags adds
     is_gap (no confirmed row) and is_null (a confirmed row with a NULL total),
     which reports on reporting completeness need.
     """

@@ -100,7 +100,7 @@ def sql_literal(c: Column, dtype, apostrophes: str = "double") -> Column:
     """A value as a SQL literal: numbers bare, text and dates single-quoted, NULL as NULL.
 
     apostrophes='double' escapes a quote by doubling it; 'space' replaces it by a
-    space, as the original job did.
+    space, for consumers of the compatibility script format.
     """
     if isinstance(dtype, (IntegralType, DecimalType)) or dtype.typeName() in ("double", "float"):
         return F.coalesce(c.cast("string"), F.lit("NULL"))
