@@ -42,7 +42,9 @@ def pin_small(df: DataFrame) -> Pinned:
     """Compute a derived table once (kept in executor storage, spilling to disk) and count it, in one job.
 
     Meant for tables reused by several steps of one job; a lost block is
-    recomputed from its lineage.
+    recomputed from its lineage. The stored blocks live as long as the session
+    or until ``spark.catalog.clearCache()``, which a long-running session calls
+    between jobs.
     """
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     return Pinned(stored, stored.count())

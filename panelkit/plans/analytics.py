@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.functions.parsing import parse_code, to_measure
+from panelkit.operators.joins import pin_small
 from panelkit.operators.ordering import rank_within
 from panelkit.functions.rates import per_100k as _rate, ratio as _ratio
 from panelkit.plans.panel import build_calendar, build_panel, current_values, panel_sources
@@ -231,6 +232,8 @@ def coverage_rank_in_region(spark: SparkSession, base_dir: str) -> DataFrame:
     src = panel_sources(spark, base_dir)
     cov = coverage(build_panel(src), src.dim).where(F.col("complete_share").isNotNull())
     joined = cov.join(src.dim.select(K, "codigo_region"), K).select(K, "codigo_region", "complete_share")
+    # one row per commune, read twice by the ranking: computed once
+    joined = pin_small(joined).df
     return rank_within(joined, "codigo_region", "complete_share").select(K, "codigo_region", "complete_share", "rank")
 
 
