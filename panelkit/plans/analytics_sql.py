@@ -9,7 +9,7 @@ tables registered as views under their names; tests compare each job with it.
 from __future__ import annotations
 
 from panelkit import spec
-from panelkit.plans.sql_checks import (COMMUNE_PANEL_SQL, DENSIFIED_CONFIRMED_SQL, code_sql, date_sql,
+from panelkit.plans.panel_sql import (COMMUNE_PANEL_SQL, DENSIFIED_CONFIRMED_SQL, code_sql, date_sql,
                                        panel_ctes, panel_select)
 
 _DOSES = spec.DOSE_KINDS

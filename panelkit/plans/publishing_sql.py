@@ -9,7 +9,7 @@ job with it.
 from __future__ import annotations
 
 from panelkit import spec
-from panelkit.plans.sql_checks import COMMUNE_PANEL_SQL, code_sql, date_sql, panel_ctes, panel_select
+from panelkit.plans.panel_sql import COMMUNE_PANEL_SQL, code_sql, date_sql, panel_ctes, panel_select
 
 _COLS = ", ".join(spec.PANEL_COLUMNS)
 _KEYS = ("codigo_comuna", "fecha")

@@ -9,7 +9,7 @@ as views under their names; tests compare each job with it.
 from __future__ import annotations
 
 from panelkit import spec
-from panelkit.plans.sql_checks import DENSIFIED_CONFIRMED_SQL, NEW_CASES_PER_REPORT_SQL, COMMUNE_PANEL_SQL, code_sql, date_sql
+from panelkit.plans.panel_sql import DENSIFIED_CONFIRMED_SQL, NEW_CASES_PER_REPORT_SQL, COMMUNE_PANEL_SQL, code_sql, date_sql
 
 _CASE_FEEDS = [(f.table, f.measure) for f in spec.CASE_FEEDS]
 _ALL_FEEDS = [(f.table, f.measure) for f in spec.FACT_FEEDS]

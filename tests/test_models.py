@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from panelkit.models import forecasting, series
-from panelkit.plans import analytics_sql, approximate, sql_checks
+from panelkit.plans import analytics_sql, approximate, panel_sql
 from tests.compare import duckdb_rows
 
 
@@ -36,7 +36,7 @@ def base(request):
 
 
 def test_approx_reporting_communes(spark, base):
-    exact = _duck(f"""WITH c AS (SELECT {sql_checks.code_sql()} AS k, {sql_checks.date_sql()} AS d FROM confirmed_cases)
+    exact = _duck(f"""WITH c AS (SELECT {panel_sql.code_sql()} AS k, {panel_sql.date_sql()} AS d FROM confirmed_cases)
                      SELECT d AS fecha, COUNT(DISTINCT k) AS n FROM c WHERE k IS NOT NULL AND d IS NOT NULL GROUP BY d""",
                   base)
     got = _spark_pdf(approximate.approx_reporting_communes(spark, base))
@@ -46,7 +46,7 @@ def test_approx_reporting_communes(spark, base):
 
 
 def test_approx_distinct_centres(spark, base):
-    exact = _duck(f"""WITH v AS (SELECT {sql_checks.code_sql()} AS k, {sql_checks.date_sql()} AS d, centro_id,
+    exact = _duck(f"""WITH v AS (SELECT {panel_sql.code_sql()} AS k, {panel_sql.date_sql()} AS d, centro_id,
                                  TRY_CAST(cantidad AS DECIMAL(18,1)) AS q FROM vaccinations)
                      SELECT k AS codigo_comuna, COUNT(DISTINCT centro_id) AS n FROM v
                      WHERE k IS NOT NULL AND d IS NOT NULL AND q > -1 GROUP BY k""", base)
@@ -76,13 +76,13 @@ def test_approx_incidence_quantiles(spark, base):
 
 
 def test_approx_heavy_centres(spark, base):
-    exact = _duck(f"""WITH v AS (SELECT {sql_checks.code_sql()} AS k, {sql_checks.date_sql()} AS d, centro_id,
+    exact = _duck(f"""WITH v AS (SELECT {panel_sql.code_sql()} AS k, {panel_sql.date_sql()} AS d, centro_id,
                                  TRY_CAST(cantidad AS DECIMAL(18,1)) AS q FROM vaccinations),
                           c AS (SELECT * FROM v WHERE k IS NOT NULL AND d IS NOT NULL AND q > -1)
                      SELECT centro_id, CAST(SUM(q) AS DOUBLE) AS doses, CAST(SUM(q) AS DOUBLE) /
                             (SELECT CAST(SUM(q) AS DOUBLE) FROM c) AS share
                      FROM c GROUP BY centro_id""", base)
-    total = float(_duck(f"""WITH v AS (SELECT {sql_checks.code_sql()} AS k, {sql_checks.date_sql()} AS d,
+    total = float(_duck(f"""WITH v AS (SELECT {panel_sql.code_sql()} AS k, {panel_sql.date_sql()} AS d,
                                        TRY_CAST(cantidad AS DECIMAL(18,1)) AS q FROM vaccinations)
                            SELECT CAST(SUM(q) AS DOUBLE) AS t FROM v
                            WHERE k IS NOT NULL AND d IS NOT NULL AND q > -1""", base)["t"][0])
@@ -98,7 +98,7 @@ def test_approx_heavy_centres(spark, base):
 
 
 def test_new_case_forecast_beats_repeating_the_last_value(spark, base):
-    panel = _duck(f"""WITH p AS ({sql_checks.COMMUNE_PANEL_SQL})
+    panel = _duck(f"""WITH p AS ({panel_sql.COMMUNE_PANEL_SQL})
                      SELECT codigo_comuna, fecha, CAST(casos_diarios AS DOUBLE) AS y FROM p""", base)
     dates = sorted(panel["fecha"].unique())
     targets, last_training = dates[-4:], dates[-5]
@@ -130,7 +130,7 @@ def _isotonic_brute(y: np.ndarray) -> np.ndarray:
 
 def test_isotonic_totals_match_brute_force(spark, sf_tiny, odd_dir):
     for base in (sf_tiny, odd_dir):
-        dense = _duck(f"""WITH g AS ({sql_checks.DENSIFIED_CONFIRMED_SQL})
+        dense = _duck(f"""WITH g AS ({panel_sql.DENSIFIED_CONFIRMED_SQL})
                          SELECT codigo_comuna, fecha, CAST(casos_confirmados AS DOUBLE) AS v FROM g
                          WHERE casos_confirmados IS NOT NULL""", base)
         got = _spark_pdf(series.isotonic_confirmed_totals(spark, base))
@@ -142,7 +142,7 @@ def test_isotonic_totals_match_brute_force(spark, sf_tiny, odd_dir):
 
 
 def test_gap_interpolation_matches_brute_force(spark, base):
-    dense = _duck(f"""WITH g AS ({sql_checks.DENSIFIED_CONFIRMED_SQL})
+    dense = _duck(f"""WITH g AS ({panel_sql.DENSIFIED_CONFIRMED_SQL})
                      SELECT codigo_comuna, fecha, CAST(casos_confirmados AS DOUBLE) AS v FROM g""", base)
     got = _spark_pdf(series.gap_interpolation(spark, base))
     assert len(got) == len(dense)
@@ -169,7 +169,7 @@ def test_gap_interpolation_matches_brute_force(spark, base):
 
 def test_model_jobs_are_deterministic_and_complete(spark, sf_tiny):
     """Jobs without a fixed answer: one row per expected key, same result on a rerun."""
-    panel = _duck(f"WITH p AS ({sql_checks.COMMUNE_PANEL_SQL}) SELECT codigo_comuna, fecha FROM p", sf_tiny)
+    panel = _duck(f"WITH p AS ({panel_sql.COMMUNE_PANEL_SQL}) SELECT codigo_comuna, fecha FROM p", sf_tiny)
     communes = set(panel["codigo_comuna"])
     keys = set(zip(panel["codigo_comuna"], panel["fecha"]))
     for job, every_row in ((series.delta_anomaly_flags, False), (series.reproduction_number, True)):

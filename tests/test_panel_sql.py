@@ -2,26 +2,26 @@
 
 import pytest
 
-from panelkit.plans import core, sql_checks
+from panelkit.plans import core, panel_sql
 from tests.compare import assert_same_rows
 
 CASES = [
-    (core.commune_dimension_load, sql_checks.COMMUNE_DIMENSION_LOAD_SQL),
-    (core.confirmed_feed_load, sql_checks.CONFIRMED_FEED_LOAD_SQL),
-    (core.active_feed_load, sql_checks.ACTIVE_FEED_LOAD_SQL),
-    (core.fatal_feed_load, sql_checks.FATAL_FEED_LOAD_SQL),
-    (core.vaccination_feed_load, sql_checks.VACCINATION_FEED_LOAD_SQL),
-    (core.report_calendar, sql_checks.REPORT_CALENDAR_SQL),
-    (core.report_periods, sql_checks.REPORT_PERIODS_SQL),
-    (core.densified_confirmed, sql_checks.DENSIFIED_CONFIRMED_SQL),
-    (core.new_cases_per_report, sql_checks.NEW_CASES_PER_REPORT_SQL),
-    (core.dose_period_totals, sql_checks.DOSE_PERIOD_TOTALS_SQL),
-    (core.dose_day_to_report, sql_checks.DOSE_DAY_TO_REPORT_SQL),
-    (core.commune_panel, sql_checks.COMMUNE_PANEL_SQL),
-    (core.commune_panel_gap_compat, sql_checks.COMMUNE_PANEL_GAP_COMPAT_SQL),
-    (core.panel_as_of, sql_checks.PANEL_AS_OF_SQL),
-    (core.panel_row_ids, sql_checks.PANEL_ROW_IDS_SQL),
-    (core.panel_preview, sql_checks.PANEL_PREVIEW_SQL),
+    (core.commune_dimension_load, panel_sql.COMMUNE_DIMENSION_LOAD_SQL),
+    (core.confirmed_feed_load, panel_sql.CONFIRMED_FEED_LOAD_SQL),
+    (core.active_feed_load, panel_sql.ACTIVE_FEED_LOAD_SQL),
+    (core.fatal_feed_load, panel_sql.FATAL_FEED_LOAD_SQL),
+    (core.vaccination_feed_load, panel_sql.VACCINATION_FEED_LOAD_SQL),
+    (core.report_calendar, panel_sql.REPORT_CALENDAR_SQL),
+    (core.report_periods, panel_sql.REPORT_PERIODS_SQL),
+    (core.densified_confirmed, panel_sql.DENSIFIED_CONFIRMED_SQL),
+    (core.new_cases_per_report, panel_sql.NEW_CASES_PER_REPORT_SQL),
+    (core.dose_period_totals, panel_sql.DOSE_PERIOD_TOTALS_SQL),
+    (core.dose_day_to_report, panel_sql.DOSE_DAY_TO_REPORT_SQL),
+    (core.commune_panel, panel_sql.COMMUNE_PANEL_SQL),
+    (core.commune_panel_gap_compat, panel_sql.COMMUNE_PANEL_GAP_COMPAT_SQL),
+    (core.panel_as_of, panel_sql.PANEL_AS_OF_SQL),
+    (core.panel_row_ids, panel_sql.PANEL_ROW_IDS_SQL),
+    (core.panel_preview, panel_sql.PANEL_PREVIEW_SQL),
 ]
 
 
