@@ -65,10 +65,14 @@ def test_csv_feed_types_like_parquet(spark, sf_tiny, tmp_path):
     assert b.exceptAll(a).count() == 0
 
 
-def test_loading_keeps_every_row(spark, odd_dir):
+@pytest.mark.parametrize("feed", spec.FACT_FEEDS, ids=[f.table for f in spec.FACT_FEEDS])
+def test_loading_keeps_every_row(spark, odd_dir, feed):
     """Kept plus quarantined rows equal the input, on the table set with odd rows."""
-    raw = read_table(spark, odd_dir, "confirmed_cases")
-    loaded = load_fact_feed(raw, spec.CONFIRMED)
+    raw = read_table(spark, odd_dir, feed.table)
+    loaded = load_fact_feed(raw, feed)
     assert loaded.kept.count() + loaded.quarantine.count() == raw.count()
     reasons = {r[0] for r in loaded.quarantine.select("reason").distinct().collect()}
-    assert reasons <= {spec.REASON_UNKNOWN_CODE, spec.REASON_BAD_DATE}
+    allowed = {spec.REASON_UNKNOWN_CODE, spec.REASON_BAD_DATE}
+    if feed.kind == "flow":
+        allowed.add(spec.REASON_INVALID_QUANTITY)
+    assert reasons <= allowed
