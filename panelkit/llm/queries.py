@@ -6,10 +6,12 @@ DataFrame with one compact row per document, page or piece.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import quality, toxicity
+from panelkit.llm import licenses, main_text, quality, secrets, toxicity
 from panelkit.llm.store import crc_bucket, stored
 from panelkit.sources.tables import read_table
 
@@ -32,3 +34,34 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("doc_id", F.coalesce(crc_bucket("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
                          F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page, with weights learned from the pages that mark their content."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
+    texts = main_text.extract_main_text(pages, main_text.content_weights(pages), "text")
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    scanned = licenses.scan_licenses(docs, licenses.word_ranks(docs))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return scanned.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"), F.array_max("places.word").alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", "notices.label")).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Secrets of every document: counts, a digest of the known patterns' spans, and all spans."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    scanned = secrets.scan_secrets(read_table(spark, base_dir, "documents"), ranks)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return scanned.select("doc_id", count("assign"), count("access"), count("hex"),
+                          F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+                          joined(F.col("spans")).alias("spans"))

@@ -1,0 +1,105 @@
+"""Secrets in texts: known patterns, and random strings found by their token efficiency.
+
+Ordinary words and identifiers are cheap for a subword tokenizer: several
+characters per token. Keys and passwords are random, so their characters per
+token are few. Strings of letters, digits and key symbols are measured that way
+after known digests (a digest name before them), UUIDs, plain words, numbers and
+paths are set aside.
+
+Known patterns: assignments to names such as `password`, access keys that start
+with AKIA, and long runs of hexadecimal digits. Spans are code points, end
+exclusive. NULL and empty texts have no spans.
+"""
+
+from __future__ import annotations
+
+import base64
+import re
+from functools import lru_cache
+
+import pyarrow as pa
+import tiktoken
+from pyspark.sql import DataFrame
+
+from panelkit.llm.store import per_batch, texts_of
+
+KINDS = ("assign", "access", "hex", "random")
+
+_ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+_ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
+_HEX = re.compile(r"[0-9a-f]{16,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_UUID = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", re.I)
+_DIGEST_NAME = re.compile(r"(md5|sha-?(1|224|256|384|512)|checksum|digest|integrity|commit|etag)\W{0,4}$", re.I)
+
+# The pre-tokenisation pattern that belongs to the byte-level rank files.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=2)
+def byte_encoding(path: str) -> tiktoken.Encoding:
+    """The tokenizer of a rank file (base64 token and rank per line), loaded once per worker."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def known_spans(text: str) -> list[tuple[int, int, int]]:
+    """(start, kind number, end) of the known patterns, leftmost and non-overlapping per kind."""
+    spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
+    spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
+    return spans + [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+
+
+def random_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int, int]]:
+    """(start, kind number, end) of strings with few characters per token that are no digest or identifier."""
+    found = []
+    for m in _CANDIDATE.finditer(text):
+        s = m[0]
+        if not (re.search("[0-9]", s) and re.search("[A-Za-z]", s)) or _UUID.search(s) or s.count("/") > 3:
+            continue
+        if _DIGEST_NAME.search(text, max(0, m.start() - 20), m.start()):
+            continue
+        if len(s) <= max_chars_per_token * len(encoding.encode_ordinary(s)):
+            found.append((m.start(), 3, m.end()))
+    return found
+
+
+def find_secrets(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float = 2.0) -> list[tuple[int, int, int]]:
+    """All spans in order of start, then kind; random strings only where no known pattern lies."""
+    spans = known_spans(text)
+    extra = [r for r in random_spans(text, encoding, max_chars_per_token)
+             if not any(s < r[2] and r[0] < e for s, _, e in spans)]
+    return sorted(spans + extra)
+
+
+def scan_secrets(docs: DataFrame, ranks: str, max_chars_per_token: float = 2.0) -> DataFrame:
+    """(doc_id, spans) for every row; a span is a struct of kind, start and end. `ranks`: path of a rank file."""
+    def scanned(batch: pa.RecordBatch) -> dict:
+        encoding = byte_encoding(ranks)
+        return {"doc_id": batch.column("doc_id"), "spans": pa.array(
+            [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in find_secrets(t, encoding, max_chars_per_token)]
+             for t in texts_of(batch.column("text"))],
+            pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))}
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        per_batch(scanned), f"doc_id {kind}, spans array<struct<kind:string,start:long,end:long>>")
+
+
+def redact_secrets(docs: DataFrame, ranks: str, max_chars_per_token: float = 2.0, mark: str = "[secret]") -> DataFrame:
+    """Every row of `docs` with each secret in `text` replaced by `mark`, other columns unchanged; NULL stays NULL."""
+    def redacted(batch: pa.RecordBatch) -> dict:
+        encoding, out = byte_encoding(ranks), []
+        for text in batch.column("text").to_pylist():
+            if text:
+                parts, at = [], 0
+                for start, _, end in find_secrets(text, encoding, max_chars_per_token):
+                    if end > at:
+                        parts += [text[at:start], mark] if start >= at else []
+                        at = end
+                text = "".join(parts) + text[at:]
+            out.append(text)
+        return {c: batch.column(c) for c in docs.columns} | {"text": pa.array(out, pa.string())}
+
+    return docs.mapInArrow(per_batch(redacted), docs.schema)
