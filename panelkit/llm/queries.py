@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import licenses, main_text, quality, secrets, toxicity
+from panelkit.llm import decontamination, licenses, main_text, minhash, packing, quality, secret_scan, simhash, toxicity
 from panelkit.llm.store import crc_bucket, stored
 from panelkit.sources.tables import read_table
 
@@ -59,9 +59,39 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Secrets of every document: counts, a digest of the known patterns' spans, and all spans."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    scanned = secrets.scan_secrets(read_table(spark, base_dir, "documents"), ranks)
+    scanned = secret_scan.scan_secrets(read_table(spark, base_dir, "documents"), ranks)
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return scanned.select("doc_id", count("assign"), count("access"), count("hex"),
                           F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
                           joined(F.col("spans")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces and their places in sequences of 1024 tokens."""
+    docs = read_table(spark, base_dir, "documents")
+    return packing.pack_documents(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
+def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"), shingle=3, max_distance=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def half_replaced(text: str, following: str) -> str:
+    """`text` with its last half replaced by as much of the start of `following`."""
+    half = len(text) // 2
+    return text[:len(text) - half] + following[:half]
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MinHash fingerprint of every document, and how it likens to an edited copy and to the next document."""
+    prints = minhash.fingerprints_with_edits(read_table(spark, base_dir, "documents"), half_replaced)
+    return prints.select("doc_id", "n_chars", "edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"),
+                         F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it."""
+    return decontamination.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
