@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import decontamination, licenses, main_text, minhash, packing, quality, secret_scan, simhash, toxicity
+from panelkit.llm import decontamination, licenses, main_text, minhash, packing, quality, repeats, secret_scan, simhash, toxicity
 from panelkit.llm.store import crc_bucket, stored
 from panelkit.sources.tables import read_table
 
@@ -95,3 +95,17 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it."""
     return decontamination.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how much text of 200 bytes or more repeats elsewhere, and a digest of what is left without it."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    cut = repeats.without_passages(repeats.repeated_passages(docs, 200)).select(
+        "key", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    cut = cut.dropDuplicates(["key"])  # rows with equal id and text have one result
+    whole = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+                        F.sha2(F.col("text").cast("binary"), 256).alias("sha256"))
+    return whole.join(cut, "key", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"))
