@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.store import per_batch, texts_of
+from panelkit.llm.store import bounded_sample, per_batch, texts_of
 
 WINDOW = 32
 STEP = WINDOW // 2
@@ -191,8 +191,7 @@ def _indexes(docs: DataFrame, benchmark: DataFrame, rank: int, sample_docs: int,
     """One index per block of benchmark items, fitted on the same sample of at most `sample_docs` documents."""
     items = [(r["item_id"], w) for r in benchmark.select("item_id", "text").where("text is not null").orderBy("item_id", "text")
              .toLocalIterator() if (w := words_of(r["text"]))]
-    sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs) \
-        .repartition(6).persist()
+    sample = bounded_sample(docs.where("text is not null"), "doc_id", sample_docs).select("text").repartition(6).persist()
     try:
         return [fit_index(sample, items[k:k + block], rank) for k in range(0, len(items), block)]
     finally:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.store import per_batch, texts_of
+from panelkit.llm.store import bounded_sample, per_batch, texts_of
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>"""
                      r"""|<(/?)([A-Za-z][^\s/>]*)([^>]*)>""", re.S)
@@ -179,7 +179,7 @@ def main_text(source: str, weights: dict[str, float]) -> str:
 
 
 def content_weights(pages: DataFrame, max_pages: int = 1_000) -> dict[str, float]:
-    """Share of content per kind of word and tag, counted on at most `max_pages` marked pages (picked by a hash)."""
+    """Share of content per kind of word and tag, counted on the marked ones among `max_pages` pages."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, seen = Counter(), Counter()
         for batch in batches:
@@ -190,8 +190,7 @@ def content_weights(pages: DataFrame, max_pages: int = 1_000) -> dict[str, float
         yield pa.RecordBatch.from_pydict({"kind": pa.array(list(seen), pa.string()), "seen": pa.array(list(seen.values()), pa.int64()),
                                           "inside": pa.array([inside[k] for k in seen], pa.int64())})
 
-    marked = pages.where(F.lower("html").rlike("<(article|main)[\\s>]")).select("html") \
-        .orderBy(F.xxhash64("html"), "html").limit(max_pages)
+    marked = bounded_sample(pages, "page_id", max_pages).where(F.lower("html").rlike("<(article|main)[\\s>]")).select("html")
     rows = marked.mapInArrow(counts, "kind string, seen long, inside long") \
         .groupBy("kind").agg(F.sum("seen").alias("seen"), F.sum("inside").alias("inside")) \
         .orderBy(F.desc("seen"), "kind").limit(500).collect()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,5 +45,11 @@ def crc_bucket(doc_id: str, modulus: int):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % modulus
 
 
-def as_float32(values) -> np.ndarray:
-    return np.asarray(values, dtype=np.float32)
+def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """The rows of `df` whose `key` hashes lowest, `rows` of them (more only if keys repeat).
+
+    Only hashes are sorted to find the limit, so texts are never gathered in one place.
+    """
+    hashed = F.xxhash64(key)
+    limit = df.select(hashed.alias("h")).orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    return df.where(hashed <= F.lit(limit)) if limit is not None else df.limit(0)
