@@ -223,13 +223,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosin
 def without_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosine: float = 0.35, min_overlap: float = 0.8,
                   min_paraphrase: float = 0.6, sample_docs: int = 3_000, block: int = 500) -> DataFrame:
     """The rows of `docs` that hold no benchmark item, all columns unchanged, filtered where they are read."""
-    kept = docs
+    kept, columns = docs, docs.columns
     for index in _indexes(docs, benchmark, rank, sample_docs, block):
         def clean(batch: pa.RecordBatch, index: LatentIndex = index) -> dict:
             best = _leaks(index, [words_of(t) for t in texts_of(batch.column("text"))], min_cosine, min_overlap, min_paraphrase)
             leaked = {text for text, _ in best}
             rows = pa.array([i for i in range(batch.num_rows) if i not in leaked], pa.int64())
-            return {c: batch.column(c).take(rows) for c in docs.columns}
+            return {c: batch.column(c).take(rows) for c in columns}
 
         kept = kept.mapInArrow(per_batch(clean, 250), docs.schema)
     return kept

@@ -33,7 +33,7 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 # Label, the words that tell the license from its relatives, and the notice as it is commonly printed.
 TEMPLATES = (
-    ("mit", "mit license", "Released under the MIT License"),
+    ("mit", "released mit license", "Released under the MIT License"),
     ("mit", "permission charge", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
      "associated documentation files, to deal in the Software without restriction"),
     ("apache-2", "apache license 2", "Licensed under the Apache License, Version 2.0"),

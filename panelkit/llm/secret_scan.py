@@ -89,6 +89,8 @@ def scan_secrets(docs: DataFrame, ranks: str, max_chars_per_token: float = 2.0)
 
 def redact_secrets(docs: DataFrame, ranks: str, max_chars_per_token: float = 2.0, mark: str = "[secret]") -> DataFrame:
     """Every row of `docs` with each secret in `text` replaced by `mark`, other columns unchanged; NULL stays NULL."""
+    columns = docs.columns
+
     def redacted(batch: pa.RecordBatch) -> dict:
         encoding, out = byte_encoding(ranks), []
         for text in batch.column("text").to_pylist():
@@ -100,6 +102,6 @@ def redact_secrets(docs: DataFrame, ranks: str, max_chars_per_token: float = 2.0
                         at = end
                 text = "".join(parts) + text[at:]
             out.append(text)
-        return {c: batch.column(c) for c in docs.columns} | {"text": pa.array(out, pa.string())}
+        return {c: batch.column(c) for c in columns} | {"text": pa.array(out, pa.string())}
 
     return docs.mapInArrow(per_batch(redacted), docs.schema)
