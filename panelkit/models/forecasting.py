@@ -72,9 +72,10 @@ def dose_demand_forecast(spark: SparkSession, base_dir: str, weeks_ahead: int =
     from panelkit.plans.analytics import weekly_dose_totals
     weekly = weekly_dose_totals(spark, base_dir)
     last_week = weekly.agg(F.max("week")).scalar()
-    recent = weekly.where((F.col("week") > F.date_sub(last_week, 7 * (history_weeks + 1)))
-                          & (F.col("week") < last_week))
-    base = recent.groupBy(K, "dosis").agg((F.sum("doses") / F.lit(history_weeks)).alias("weekly_mean"))
+    recent = (F.col("week") > F.date_sub(last_week, 7 * (history_weeks + 1))) & (F.col("week") < last_week)
+    # every commune and kind that ever had doses gets a forecast, 0 if it had none lately
+    base = weekly.groupBy(K, "dosis").agg(
+        (F.coalesce(F.sum(F.when(recent, F.col("doses"))), F.lit(0)) / F.lit(history_weeks)).alias("weekly_mean"))
     ahead = base.select(K, "dosis", "weekly_mean",
                         F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead))).alias("step"))
     return ahead.select(K, "dosis", F.date_add(last_week, F.col("step") * 7).alias("week"),

@@ -247,19 +247,20 @@ def _dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekly_dose_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Doses per commune, ISO week (its Monday) and dose kind, by day of vaccination."""
-    doses = _counted_doses(spark, base_dir).join(_dimension(spark, base_dir).select(K), K, "left_semi")
     week = F.to_date(F.date_trunc("week", F.col(D)))
-    return doses.groupBy(K, week.alias("week"), "dosis").agg(
+    # summed before the join, so a commune with many centres sends one row per week and kind
+    totals = _counted_doses(spark, base_dir).groupBy(K, week.alias("week"), "dosis").agg(
         F.sum("cantidad").cast(M).alias("doses"), F.count("*").alias("rows"))
+    return totals.join(_dimension(spark, base_dir).select(K), K, "left_semi")
 
 
 def booster_uptake_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Booster doses per month and region, absolute and per 100,000 residents of the region."""
     dim = _dimension(spark, base_dir)
     boosters = (_counted_doses(spark, base_dir).where(F.col("dosis") == "dosis_refuerzo")
-                .select(K, D, "cantidad").join(dim.select(K, "codigo_region"), K))
-    monthly = boosters.groupBy("codigo_region", F.trunc(F.col(D), "month").alias("month"))\
-        .agg(F.sum("cantidad").cast(M).alias("boosters"))
+                .groupBy(K, F.trunc(F.col(D), "month").alias("month")).agg(F.sum("cantidad").alias("_doses"))
+                .join(dim.select(K, "codigo_region"), K))
+    monthly = boosters.groupBy("codigo_region", "month").agg(F.sum("_doses").cast(M).alias("boosters"))
     population = dim.groupBy("codigo_region").agg(F.sum("poblacion").alias("_pop"))
     out = monthly.join(population, "codigo_region")
     return out.select("codigo_region", "month", "boosters", _rate(F.col("boosters"), F.col("_pop")).alias("per_100k"))
@@ -268,10 +269,11 @@ def booster_uptake_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 def dose_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Negative dose entries per commune and dose kind: count, total and how many the panel still adds."""
     raw = Tables(spark, base_dir)[spec.VACCINATIONS.table]
-    rows = raw.select(parse_code("codigo_comuna").alias(K), "dosis", to_measure("cantidad").alias("cantidad"))
-    neg = rows.where(F.col(K).isNotNull() & (F.col("cantidad") < 0))
+    rows = raw.select(parse_code("codigo_comuna").alias(K), "dosis", to_measure("cantidad").alias("cantidad"),
+                      F.col("cantidad").try_cast("double").alias("_printed"))
+    neg = rows.where(F.col(K).isNotNull() & (F.col("_printed") < 0))
     return neg.groupBy(K, "dosis").agg(F.count("*").alias("n_rows"), F.sum("cantidad").cast(M).alias("total"),
-                                       F.count_if(F.col("cantidad") > -1).alias("n_counted"))
+                                       F.count_if(F.col("_printed") > -1).alias("n_counted"))
 
 
 def centre_activity(spark: SparkSession, base_dir: str) -> DataFrame:

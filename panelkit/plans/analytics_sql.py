@@ -29,8 +29,8 @@ _P = f"p AS ({COMMUNE_PANEL_SQL})"
 
 # Counted dose rows: a known code, a date and a quantity above -1; repeats all count.
 _VAC = (f"v AS (SELECT {code_sql()} AS k, {date_sql()} AS d, dosis, centro_id, "
-        f"TRY_CAST(cantidad AS DECIMAL(18,1)) AS q FROM vaccinations)")
-_COUNTED = "counted AS (SELECT * FROM v WHERE k IS NOT NULL AND d IS NOT NULL AND q > -1)"
+        f"TRY_CAST(cantidad AS DECIMAL(18,1)) AS q, cantidad AS printed FROM vaccinations)")
+_COUNTED = "counted AS (SELECT * FROM v WHERE k IS NOT NULL AND d IS NOT NULL AND printed > -1)"
 
 # Cases -----------------------------------------------------------------------------------------
 
@@ -157,8 +157,8 @@ SELECT b.codigo_region, b.month, b.boosters, {_rate('b.boosters', 'rpop.poblacio
 FROM b JOIN rpop ON rpop.codigo_region = b.codigo_region"""
 
 DOSE_CORRECTIONS_SQL = f"""WITH {_VAC}
-SELECT k AS codigo_comuna, dosis, COUNT(*) AS n_rows, SUM(q) AS total, COUNT(*) FILTER (WHERE q > -1) AS n_counted
-FROM v WHERE k IS NOT NULL AND q < 0
+SELECT k AS codigo_comuna, dosis, COUNT(*) AS n_rows, SUM(q) AS total, COUNT(*) FILTER (WHERE printed > -1) AS n_counted
+FROM v WHERE k IS NOT NULL AND printed < 0
 GROUP BY k, dosis"""
 
 CENTRE_ACTIVITY_SQL = f"""WITH {_VAC}, {_COUNTED}

@@ -11,8 +11,6 @@ nothing is counted twice.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,15 +59,11 @@ def release_schedule(spark: SparkSession, base_dir: str, every_days: int = 120)
     for feed in spec.FACT_FEEDS:
         col = t[feed.table].select(F.col(spec.LOADED_AT).cast("timestamp").alias(spec.LOADED_AT))
         releases = col if releases is None else releases.unionByName(col)
-    bounds = releases.agg(F.min(spec.LOADED_AT).alias("lo"), F.max(spec.LOADED_AT).alias("hi")).first()
-    if bounds["lo"] is None:
-        return []
-    times, t = [], bounds["lo"]
-    while t < bounds["hi"]:
-        times.append(t)
-        t = t + dt.timedelta(days=every_days)
-    times.append(bounds["hi"])
-    return [x.strftime("%Y-%m-%d %H:%M:%S") for x in times]
+    bounds = releases.agg(F.min(spec.LOADED_AT).alias("lo"), F.max(spec.LOADED_AT).alias("hi")).where("lo IS NOT NULL")
+    times = bounds.select(F.explode(F.array_distinct(F.concat(
+        F.expr(f"sequence(lo, hi, INTERVAL {int(every_days)} DAYS)"), F.array("hi")))).alias("t"))
+    # formatted by Spark, to the microsecond and in the session's time zone, as the bounds are compared
+    return sorted(r["t"] for r in times.select(F.date_format("t", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")).collect())
 
 
 def incremental_panel_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -59,9 +59,9 @@ fat_ok AS (SELECT * FROM fat WHERE k IS NOT NULL AND d IS NOT NULL),
 {_current('conf')},
 {_current('act')},
 {_current('fat')},
-vac AS (SELECT {code_sql()} AS k, {date_sql()} AS d, dosis, CAST(cantidad AS DECIMAL(18,1)) AS q
+vac AS (SELECT {code_sql()} AS k, {date_sql()} AS d, dosis, CAST(cantidad AS DECIMAL(18,1)) AS q, cantidad AS printed
         FROM vaccinations {where}),
-vac_ok AS (SELECT * FROM vac WHERE k IS NOT NULL AND d IS NOT NULL AND q > -1),
+vac_ok AS (SELECT * FROM vac WHERE k IS NOT NULL AND d IS NOT NULL AND printed > -1),
 dose AS (SELECT v.k, c.d, {doses} FROM vac_ok v JOIN cal c ON v.d > c.prev AND v.d <= c.d GROUP BY v.k, c.d),
 grid AS (SELECT dim.*, cal.d, cal.prev FROM dim CROSS JOIN cal)"""
 
@@ -126,10 +126,10 @@ FROM dose"""
 DOSE_DAY_TO_REPORT_SQL = f"""
 WITH conf AS ({_typed_feed('confirmed_cases', 'casos_confirmados')}),
 cal AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev FROM (SELECT DISTINCT d FROM conf WHERE k IS NOT NULL AND d IS NOT NULL)),
-vac AS (SELECT {code_sql()} AS k, centro_id, dosis, {date_sql()} AS d, CAST(cantidad AS DECIMAL(18,1)) AS q FROM vaccinations)
+vac AS (SELECT {code_sql()} AS k, centro_id, dosis, {date_sql()} AS d, CAST(cantidad AS DECIMAL(18,1)) AS q, cantidad AS printed FROM vaccinations)
 SELECT v.k AS codigo_comuna, v.centro_id, v.dosis, v.d AS fecha, c.d AS fecha_reporte, v.q AS cantidad
 FROM vac v JOIN cal c ON v.d > c.prev AND v.d <= c.d
-WHERE v.k IS NOT NULL AND v.q > -1"""
+WHERE v.k IS NOT NULL AND v.printed > -1"""
 
 PANEL_ROW_IDS_SQL = f"""WITH p AS ({COMMUNE_PANEL_SQL})
 SELECT codigo_comuna, fecha, CAST(row_number() OVER (ORDER BY fecha, codigo_comuna) - 1 AS BIGINT) AS id FROM p"""
@@ -156,7 +156,7 @@ SELECT region, CAST(codigo_region AS INTEGER) AS codigo_region, comuna, {code_sq
        CAST(poblacion AS DECIMAL(18,1)) AS poblacion, {date_sql()} AS fecha, dosis,
        CAST(cantidad AS DECIMAL(18,1)) AS cantidad, centro_id, loaded_at
 FROM vaccinations
-WHERE {code_sql()} IS NOT NULL AND {date_sql()} IS NOT NULL AND CAST(cantidad AS DECIMAL(18,1)) > -1"""
+WHERE {code_sql()} IS NOT NULL AND {date_sql()} IS NOT NULL AND cantidad > -1"""
 
 COMMUNE_DIMENSION_LOAD_SQL = """
 SELECT codigo_comuna, comuna, region, codigo_region, CAST(poblacion AS DECIMAL(18,1)) AS poblacion,

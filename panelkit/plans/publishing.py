@@ -39,8 +39,7 @@ def published_table(panel: DataFrame) -> DataFrame:
 
 
 def _published(spark: SparkSession, base_dir: str) -> DataFrame:
-    panel = pin(build_panel(panel_sources(spark, base_dir))).df
-    return pin(published_table(panel)).df
+    return pin(published_table(build_panel(panel_sources(spark, base_dir)))).df
 
 
 def _old_and_new_panels(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -170,7 +169,7 @@ def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_if_changed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the earlier release's panel, then today's only if it differs; report the decision."""
-    old, new = _old_and_new_panels(spark, base_dir)
+    old, new = (pin(p).df for p in _old_and_new_panels(spark, base_dir))  # counted, compared and written
     store = VersionStore(spark, work_dir(spark, "publish"))
     publish_if_changed(store, old, f"release before {EARLIER_RELEASE}", with_exports=False)
     return publish_if_changed(store, new, "current release", with_exports=False).as_frame(spark)

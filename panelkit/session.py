@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,13 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system path configured by the
-    operator. Only when the session has none (a local test session) a fresh
-    folder is made and registered, so that ``DataFrame.checkpoint`` works.
+    operator, and a cluster session without it is refused. Only a local session
+    gets a fresh folder, so that ``DataFrame.checkpoint`` works.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="panelkit-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
@@ -59,15 +60,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/panelkit-{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path behind a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        stripped = path[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -57,6 +57,11 @@ def type_fact_feed(raw: DataFrame, feed: spec.FactFeed) -> DataFrame:
     return typed
 
 
+def usable_quantity(c: Column | str) -> Column:
+    """Whether a quantity as printed is a number greater than -1, tested before it is rounded to a measure."""
+    return F.coalesce(to_measure(c).isNotNull() & (F.col(c).try_cast("double") > F.lit(-1.0)), F.lit(False))
+
+
 def type_dose_feed(raw: DataFrame) -> DataFrame:
     """Typed columns of the dose feed plus the rejection reason (NULL for usable rows).
 
@@ -80,7 +85,7 @@ def type_dose_feed(raw: DataFrame) -> DataFrame:
         _first_failing([
             (code.isNull(), spec.REASON_UNKNOWN_CODE),
             (day.isNull(), spec.REASON_BAD_DATE),
-            (quantity.isNull() | (quantity <= F.lit(-1)), spec.REASON_INVALID_QUANTITY),
+            (~usable_quantity("cantidad"), spec.REASON_INVALID_QUANTITY),
         ]).alias(REASON),
     )
 
@@ -89,11 +94,10 @@ def dose_rejection_reason(raw: DataFrame) -> Column:
     """The rejection reason of a raw dose row as a column over the raw columns."""
     code = parse_code("codigo_comuna")
     day = parse_date("fecha")
-    quantity = to_measure("cantidad")
     return _first_failing([
         (code.isNull(), spec.REASON_UNKNOWN_CODE),
         (day.isNull(), spec.REASON_BAD_DATE),
-        (quantity.isNull() | (quantity <= F.lit(-1)), spec.REASON_INVALID_QUANTITY),
+        (~usable_quantity("cantidad"), spec.REASON_INVALID_QUANTITY),
     ])
 
 
