@@ -17,7 +17,7 @@ from panelkit.operators.joins import pin_small
 from panelkit.operators.ordering import rank_within
 from panelkit.functions.rates import per_100k as _rate, ratio as _ratio
 from panelkit.plans.panel import build_calendar, build_panel, current_values, panel_sources
-from panelkit.sources.feeds import load_dimension, load_doses
+from panelkit.sources.feeds import kept_rows, load_dimension
 from panelkit.sources.tables import Tables
 
 K, D = spec.KEY, spec.DATE
@@ -238,7 +238,7 @@ def coverage_rank_in_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _counted_doses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_doses(Tables(spark, base_dir)[spec.VACCINATIONS.table]).kept
+    return kept_rows(spark, base_dir, spec.VACCINATIONS)
 
 
 def _dimension(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.functions.rates import per_100k
-from panelkit.plans.core import confirmed_feed_load, vaccination_feed_load
 from panelkit.plans.panel import build_panel, panel_sources
+from panelkit.sources.feeds import kept_rows
 
 K, D = spec.KEY, spec.DATE
 HLL_LG_K = 14
@@ -31,13 +31,13 @@ def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> F.Column:
 
 def approx_reporting_communes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct commune codes reporting on each report date."""
-    rows = confirmed_feed_load(spark, base_dir)
+    rows = kept_rows(spark, base_dir, spec.CONFIRMED)
     return rows.groupBy(D).agg(approx_distinct(K).alias("estimate"))
 
 
 def approx_distinct_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct vaccination centres per commune code."""
-    rows = vaccination_feed_load(spark, base_dir)
+    rows = kept_rows(spark, base_dir, spec.VACCINATIONS)
     return rows.groupBy(K).agg(approx_distinct("centro_id").alias("estimate"))
 
 
@@ -59,7 +59,7 @@ def approx_heavy_centres(spark: SparkSession, base_dir: str, share: float = HEAV
     centre-level rows; the overall total is a scalar subquery. Exact totals meet
     any approximation bound on the share and the doses.
     """
-    rows = vaccination_feed_load(spark, base_dir).select("centro_id", "cantidad")
+    rows = kept_rows(spark, base_dir, spec.VACCINATIONS).select("centro_id", "cantidad")
     total = rows.agg(F.sum("cantidad")).scalar()
     per_centre = rows.groupBy("centro_id").agg(F.sum("cantidad").alias("doses"))
     with_share = per_centre.select("centro_id", F.col("doses").cast(spec.MEASURE_TYPE).alias("doses"),

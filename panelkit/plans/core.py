@@ -18,7 +18,8 @@ from panelkit.operators.panel_ops import assign_period
 from panelkit.operators.quality import column_profile, contract_violations
 from panelkit.plans.panel import (build_calendar, build_panel, dose_period_totals as _dose_totals,
                                   densified_confirmed as _densified, new_cases, panel_sources)
-from panelkit.sources.feeds import dimension_violations, load_dimension, load_doses, load_fact_feed
+from panelkit.session import work_dir
+from panelkit.sources.feeds import dimension_violations, kept_rows, load_dimension, load_fact_feed
 from panelkit.sources.tables import Tables
 
 K, D = spec.KEY, spec.DATE
@@ -27,57 +28,55 @@ PANEL_ORDER = [D, K]
 
 # Loading -------------------------------------------------------------------------------------
 
-def commune_dimension_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The commune dimension with declared types. See ``dimension_report`` for its validation."""
-    return load_dimension(Tables(spark, base_dir)[spec.DIMENSION_TABLE])
+def commune_dimension_load(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The commune dimension with declared types.
 
+    Codes that occur more than once and rows missing a required field are written to
+    `report_dir` (a new folder of the shared work folder unless given); none when clean.
+    """
+    dim = load_dimension(Tables(spark, base_dir)[spec.DIMENSION_TABLE])
+    dimension_violations(dim).write.parquet(report_dir or work_dir(spark, "dimension-report"))
+    return dim
 
-def dimension_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Codes that occur more than once and rows missing a required field; empty when clean."""
-    return dimension_violations(commune_dimension_load(spark, base_dir))
 
+def _feed_load(spark: SparkSession, base_dir: str, feed: spec.FactFeed, quarantine_dir: str | None) -> DataFrame:
+    """Kept rows of a feed; the rejected ones are written, typed, with their first failing reason."""
+    loaded = load_fact_feed(Tables(spark, base_dir)[feed.table], feed)
+    loaded.quarantine.write.parquet(quarantine_dir or work_dir(spark, f"quarantine-{feed.table}"))
+    return loaded.kept
 
-def _feed_load(spark, base_dir, feed):
-    return load_fact_feed(Tables(spark, base_dir)[feed.table], feed)
 
+def confirmed_feed_load(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Load the confirmed cases feed: kept rows returned, rejected rows written to `quarantine_dir`
+    (a new folder of the shared work folder unless given), as for the other feeds."""
+    return _feed_load(spark, base_dir, spec.CONFIRMED, quarantine_dir)
 
-def confirmed_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kept rows of the confirmed cases feed (quarantine: ``feed_quarantine``)."""
-    return _feed_load(spark, base_dir, spec.CONFIRMED).kept
 
+def active_feed_load(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Load the active cases feed."""
+    return _feed_load(spark, base_dir, spec.ACTIVE, quarantine_dir)
 
-def active_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kept rows of the active cases feed (quarantine: ``feed_quarantine``)."""
-    return _feed_load(spark, base_dir, spec.ACTIVE).kept
 
+def fatal_feed_load(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Load the fatal cases feed."""
+    return _feed_load(spark, base_dir, spec.FATAL, quarantine_dir)
 
-def fatal_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kept rows of the fatal cases feed (quarantine: ``feed_quarantine``)."""
-    return _feed_load(spark, base_dir, spec.FATAL).kept
 
-
-def vaccination_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kept rows of the dose feed (quarantine: ``feed_quarantine``)."""
-    return load_doses(Tables(spark, base_dir)[spec.VACCINATIONS.table]).kept
-
-
-def feed_quarantine(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """Rejected rows of one fact feed, typed, with the first failing reason."""
-    feed = {f.table: f for f in spec.FACT_FEEDS}[table]
-    return _feed_load(spark, base_dir, feed).quarantine
+def vaccination_feed_load(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Load the dose feed."""
+    return _feed_load(spark, base_dir, spec.VACCINATIONS, quarantine_dir)
 
 
 # Calendar and periods ------------------------------------------------------------------------
 
 def report_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report dates of the confirmed feed with position and row counts."""
-    confirmed = confirmed_feed_load(spark, base_dir)
-    return _calendar(confirmed.select(D))
+    return _calendar(kept_rows(spark, base_dir, spec.CONFIRMED).select(D))
 
 
 def report_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each report date with the previous one: the period (period_start, fecha] it covers."""
-    cal = build_calendar(confirmed_feed_load(spark, base_dir))
+    cal = build_calendar(kept_rows(spark, base_dir, spec.CONFIRMED))
     return cal.periods.df.select(D, "period_start", "days")
 
 

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from panelkit import spec
 from panelkit.operators.joins import pin
 from panelkit.operators.quality import contract_violations, duplicate_keys, snapshot_diff as _diff
+from panelkit.operators.ordering import with_row_id
 from panelkit.plans.core import numbered_panel
 from panelkit.plans.panel import build_panel, panel_sources
 from panelkit.session import work_dir
 from panelkit.sinks import exports
 from panelkit.sinks.tables import merge_by_key, merge_latest_revisions
 from panelkit.sinks.versions import VersionStore
+from panelkit.sources.feeds import kept_rows
 from panelkit.sources.landed import source_freshness
 from panelkit.sources.tables import Tables
 
@@ -159,6 +161,28 @@ def sql_insert_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.insert_batches(_published(spark, base_dir))
 
 
+def write_gap_exports(panel: DataFrame, folder: str) -> None:
+    """CSV, JSON and SQL script of a panel in the compatibility layout below `folder`.
+
+    The missing date of a gap is written as 0: bare in CSV and JSON, in quotes in SQL.
+    Rows keep the order of their report (calendar_date), then commune.
+    """
+    numbered = with_row_id(panel, ["calendar_date", K]).select("id", *spec.PANEL_COLUMNS)
+    dated = pin(numbered.withColumn(D, F.coalesce(F.date_format(D, "yyyy-MM-dd"), F.lit("0")))).df
+    exports.write_csv(dated, f"{folder}/csv")
+    exports.write_sql_script(exports.sql_script(dated), f"{folder}/sql")
+    number_or_text = F.when(F.col(D) == "0", F.parse_json(F.lit("0"))).otherwise(F.col(D).cast("variant"))
+    exports.write_json_array(dated.withColumn(D, number_or_text), f"{folder}/json")
+
+
+def gap_compat_exports(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the compatibility layout as CSV, JSON and SQL and return the CSV file read back, dates as text."""
+    folder = folder or work_dir(spark, "gap-exports")
+    panel = pin(build_panel(panel_sources(spark, base_dir), stamp_gaps=False)).df
+    write_gap_exports(panel, folder)
+    return exports.read_csv(spark, f"{folder}/csv", tuple((n, "string" if n == D else t) for n, t in spec.PANEL_SCHEMA))
+
+
 # Comparing releases --------------------------------------------------------------------------
 
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,9 +208,10 @@ def panel_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_revision_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the confirmed feed into a keyed table of current revisions and return the table."""
-    from panelkit.plans.core import confirmed_feed_load
-    rows = confirmed_feed_load(spark, base_dir).select(K, D, "casos_confirmados", spec.LOADED_AT)
+    """Merge the confirmed feed, release window by release window, into a keyed table of current revisions."""
+    rows = kept_rows(spark, base_dir, spec.CONFIRMED).select(K, D, "casos_confirmados", spec.LOADED_AT)
     store = VersionStore(spark, work_dir(spark, "revisions"))
-    table = merge_latest_revisions(store, rows, [K, D], "casos_confirmados")
+    earlier = F.coalesce(F.col(spec.LOADED_AT) < F.lit(EARLIER_RELEASE).cast("timestamp"), F.lit(True))
+    merge_latest_revisions(store, rows.where(earlier), [K, D], "casos_confirmados")
+    table = merge_latest_revisions(store, rows.where(~earlier), [K, D], "casos_confirmados")
     return table.select(K, D, "casos_confirmados", spec.LOADED_AT, "n_releases")

@@ -9,7 +9,7 @@ job with it.
 from __future__ import annotations
 
 from panelkit import spec
-from panelkit.plans.panel_sql import COMMUNE_PANEL_SQL, code_sql, date_sql, panel_ctes, panel_select
+from panelkit.plans.panel_sql import COMMUNE_PANEL_GAP_COMPAT_SQL, COMMUNE_PANEL_SQL, code_sql, date_sql, panel_ctes, panel_select
 
 _COLS = ", ".join(spec.PANEL_COLUMNS)
 _KEYS = ("codigo_comuna", "fecha")
@@ -61,3 +61,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY k, d ORDER BY loaded_at DESC, v
              COUNT(DISTINCT loaded_at) OVER (PARTITION BY k, d) AS n_releases
       FROM c WHERE k IS NOT NULL AND d IS NOT NULL)
 SELECT k AS codigo_comuna, d AS fecha, v AS casos_confirmados, loaded_at, n_releases FROM r WHERE rn = 1"""
+
+GAP_COMPAT_EXPORTS_SQL = f"""WITH p AS ({COMMUNE_PANEL_GAP_COMPAT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY calendar_date, codigo_comuna) - 1 AS BIGINT) AS id,
+       {_COLS.replace('fecha', "COALESCE(CAST(fecha AS VARCHAR), '0') AS fecha")} FROM p"""

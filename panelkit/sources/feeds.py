@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.functions.parsing import parse_code, parse_date, to_measure
+from panelkit.sources.tables import Tables
 
 REASON = "reason"
 
@@ -119,6 +120,11 @@ def load_doses(raw: DataFrame) -> LoadedFeed:
     return split_quarantine(type_dose_feed(raw))
 
 
+def kept_rows(spark: SparkSession, base_dir: str, feed: spec.FactFeed) -> DataFrame:
+    """The usable rows of one feed below `base_dir`."""
+    return load_fact_feed(Tables(spark, base_dir)[feed.table], feed).kept
+
+
 def read_feed_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Read a published feed from CSV files with a header, every field as text.
 
