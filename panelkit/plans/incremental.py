@@ -2,9 +2,9 @@
 
 Each run reads only the fact rows released after the last committed watermark
 and up to the run time (a filter on loaded_at that Parquet can skip row groups
-on), merges them into the compact panel state, rebuilds the stored panel from
-that state and commits the new version together with the run time as the new
-watermark, last. A run stopped before its commit leaves the previous watermark
+on), merges them into the compact panel state, rewrites the months of the stored
+panel that they can change and commits the new version together with the run time
+as the new watermark, last. A run stopped before its commit leaves the previous watermark
 in force, so the next run reads the same rows again: nothing is lost and
 nothing is counted twice.
 """
@@ -29,11 +29,11 @@ class IncrementalPanel:
         self.spark = spark
         self.base_dir = base_dir
         src = panel_sources(spark, base_dir)
-        self.state = PanelState(spark, f"{root.rstrip('/')}/state", src.dim, build_panel)
+        self.state = PanelState(spark, f"{root.rstrip('/')}/state", src.dim,
+                                lambda sources, calendar: build_panel(sources, cal=calendar))
 
     def watermark(self) -> str | None:
-        info = self.state.last_info()
-        return info or None
+        return self.state.last_info()
 
     def run(self, run_time: str) -> bool:
         """Apply the rows released in (watermark, run_time]; False when there was nothing new to commit."""
@@ -41,8 +41,11 @@ class IncrementalPanel:
         wm = self.watermark()
         if wm is not None and str(run_time) <= wm:
             return False
-        obs = observations_from_sources(panel_sources(self.spark, self.base_dir, after=wm, until=run_time))
-        return self.state.apply(obs, 0 if last is None else last + 1, info=str(run_time))
+        obs = observations_from_sources(panel_sources(self.spark, self.base_dir, after=wm, until=run_time)).persist()
+        try:
+            return self.state.apply(obs, 0 if last is None else last + 1, info=str(run_time))
+        finally:
+            obs.unpersist()
 
     def panel(self) -> DataFrame | None:
         """The stored panel as of the last committed run."""

@@ -1,4 +1,4 @@
-"""Compact, versioned state from which the panel is rebuilt as feed rows arrive.
+"""Compact state, stored month by month, from which the panel is kept up to date as feed rows arrive.
 
 The state holds what the panel needs and nothing more:
 
@@ -6,28 +6,49 @@ The state holds what the panel needs and nothing more:
   feeds (latest release wins, ties to the largest value), and
 * doses: the counted doses summed per (commune, day, dose kind).
 
-Applying a batch of new observations merges it into the state, rebuilds the
-result (the panel, or new cases) from the state, records the rows that changed
-since the previous version, and commits the new version with the batch id
-last. A batch id at or below the last committed one is skipped, so a batch
-replayed after a restart is never counted twice; a batch stopped midway left
-no commit and is simply applied again.
+A batch rewrites only the months it touches. In the result those are the months
+of the report dates whose values can change: for every day in the batch, the
+first report date from that day on and the one after it, which takes its new
+cases and its dose period from the one before. Files of all other months stay
+as they are and belong to every later version.
+
+Each version lists the months it wrote and is committed with the batch id last.
+A batch id at or below the last committed one is skipped, so a batch replayed
+after a restart is never counted twice; a batch stopped midway left no commit
+and is simply applied again. The commune dimension is fixed for a state; after
+a change of the dimension, start a new one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from bisect import bisect_left, bisect_right
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import spec
+from panelkit.operators.calendar import day_to_report_map, report_calendar, report_periods
+from panelkit.operators.joins import pin_small
 from panelkit.operators.revisions import latest_per_key
-from panelkit.plans.panel import PanelSources
+from panelkit.plans.panel import Calendar, PanelSources
 from panelkit.sinks.versions import VersionStore
 
 K, D = spec.KEY, spec.DATE
 CASE_FEEDS = {f.table: f for f in spec.CASE_FEEDS}
+CASES_SCHEMA = f"feed string, {K} bigint, {D} date, value {spec.MEASURE_TYPE}, {spec.LOADED_AT} timestamp"
+DOSES_SCHEMA = f"{K} bigint, {D} date, dosis string, value {spec.MEASURE_TYPE}"
+
+
+def month_of(day: dt.date) -> str:
+    return day.isoformat()[:7]
+
+
+def changed_reports(reports: list[dt.date], days: set[dt.date]) -> set[dt.date]:
+    """The report dates (sorted) whose rows can change when rows of `days` arrive."""
+    return {r for d in days for k in (bisect_left(reports, d), bisect_right(reports, d)) for r in reports[k:k + 1]}
 
 
 def sources_from_state(dim: DataFrame, cases: DataFrame, doses: DataFrame) -> PanelSources:
@@ -42,36 +63,49 @@ def sources_from_state(dim: DataFrame, cases: DataFrame, doses: DataFrame) -> Pa
 
 
 class PanelState:
-    """State versions below `root`; `compute` turns PanelSources into the keyed result."""
+    """State below `root`; `compute(sources, calendar)` gives the result rows of the calendar's report dates."""
 
     def __init__(self, spark: SparkSession, root: str, dim: DataFrame,
-                 compute: Callable[[PanelSources], DataFrame], keys: tuple[str, ...] = (K, D)):
+                 compute: Callable[[PanelSources, Calendar], DataFrame]):
         self.spark = spark
         self.store = VersionStore(spark, root)
         self.dim = dim
         self.compute = compute
-        self.keys = list(keys)
 
     def last_batch(self) -> int | None:
         row = self.store.latest_commit()
         return int(row["label"]) if row else None
 
+    def _manifest(self) -> dict:
+        """The last commit's info: release bound, report dates, and per table the folder of every month."""
+        row = self.store.latest_commit()
+        return json.loads(row["info"]) if row else {"info": None, "reports": [], "cases": {}, "doses": {}, "result": {}}
+
     def last_info(self) -> str | None:
         """The info recorded with the last commit (for example a release watermark)."""
-        row = self.store.latest_commit()
-        return row["info"] if row else None
+        return self._manifest()["info"] or None
 
-    def _read(self, sub: str) -> DataFrame | None:
-        path = self.store.latest_path()
-        return None if path is None else self.spark.read.parquet(f"{path}/{sub}")
+    def _months(self, table: str, months: set[str] | None = None, schema: str | None = None) -> DataFrame | None:
+        """The stored rows of `table`, of all months or the given ones."""
+        paths = [path for month, path in self._manifest()[table].items() if months is None or month in months]
+        if paths:
+            return self.spark.read.parquet(*paths)
+        return self.spark.createDataFrame([], schema) if schema else None
 
     def result(self) -> DataFrame | None:
         """The result as of the last committed batch."""
-        return self._read("result")
+        rows = self._months("result")
+        return self.updates() if rows is None else rows  # no report yet: an empty table
 
     def updates(self) -> DataFrame | None:
         """Rows that changed in the last committed batch."""
-        return self._read("updates")
+        path = self.store.latest_path()
+        return None if path is None else self.spark.read.parquet(f"{path}/updates")
+
+    def _write(self, df: DataFrame, path: str, table: str, months: set[str], manifest: dict) -> None:
+        """Write `df` by month of its date and point the manifest's months to the new folders."""
+        df.withColumn("month", F.date_format(D, "yyyy-MM")).write.partitionBy("month").parquet(f"{path}/{table}")
+        manifest[table] = manifest[table] | {m: f"{path}/{table}/month={m}" for m in months}
 
     def apply(self, observations: DataFrame, batch_id: int, info: str = "") -> bool:
         """Merge one batch of observations (long format) and commit; False when already applied."""
@@ -79,25 +113,56 @@ class PanelState:
         if last is not None and batch_id <= last:
             return False
         obs = observations.where(F.col(K).isNotNull() & F.col(D).isNotNull())
-        new_cases = obs.where(F.col("feed").isin(*CASE_FEEDS)).select("feed", K, D, "value", spec.LOADED_AT)
-        new_doses = (obs.where(F.col("feed") == spec.VACCINATIONS.table)
-                     .groupBy(K, D, F.col("measure").alias("dosis")).agg(F.sum("value").alias("value")))
-        old_cases, old_doses, old_result = self._read("cases"), self._read("doses"), self._read("result")
-        if old_cases is not None:
-            new_cases = old_cases.unionByName(new_cases)
-            new_doses = old_doses.unionByName(new_doses)
-        cases = latest_per_key(new_cases, ["feed", K, D], "value")
-        doses = new_doses.groupBy(K, D, "dosis").agg(F.sum("value").cast(spec.MEASURE_TYPE).alias("value"))
-
+        # one row per feed and day, however many rows a batch has
+        touched = {(r["feed"], r[D]) for r in obs.select("feed", D).distinct().collect()}
         version, path = self.store.new_version_path()
-        cases.write.parquet(f"{path}/cases")
-        doses.write.parquet(f"{path}/doses")
-        stored_cases = self.spark.read.parquet(f"{path}/cases")
-        stored_doses = self.spark.read.parquet(f"{path}/doses")
-        result = self.compute(sources_from_state(self.dim, stored_cases, stored_doses))
-        result.write.parquet(f"{path}/result")
-        stored = self.spark.read.parquet(f"{path}/result")
-        changed = stored if old_result is None else stored.exceptAll(old_result.select(*stored.columns))
-        changed.write.parquet(f"{path}/updates")
-        self.store.commit(version, path, str(batch_id), stored.count(), info=info)
+        old, manifest = self._manifest(), self._manifest() | {"info": info}
+        case_months = {month_of(d) for feed, d in touched if feed in CASE_FEEDS}
+        dose_months = {month_of(d) for feed, d in touched if feed not in CASE_FEEDS}
+        if case_months:
+            cases = self._months("cases", case_months, CASES_SCHEMA).unionByName(
+                obs.where(F.col("feed").isin(*CASE_FEEDS)).select("feed", K, D, "value", spec.LOADED_AT))
+            self._write(latest_per_key(cases, ["feed", K, D], "value"), path, "cases", case_months, manifest)
+        if dose_months:
+            doses = self._months("doses", dose_months, DOSES_SCHEMA).unionByName(
+                obs.where(F.col("feed") == spec.VACCINATIONS.table).select(K, D, F.col("measure").alias("dosis"), "value"))
+            self._write(doses.groupBy(K, D, "dosis").agg(F.sum("value").cast(spec.MEASURE_TYPE).alias("value")),
+                        path, "doses", dose_months, manifest)
+        reports = sorted({*map(dt.date.fromisoformat, old["reports"]), *(d for feed, d in touched if feed == spec.CONFIRMED.table)})
+        manifest["reports"] = [d.isoformat() for d in reports]
+        months = set() if self.dim.isEmpty() else {month_of(d) for d in changed_reports(reports, {d for _, d in touched})}
+        rows = self._refresh(path, reports, months, old, manifest)
+        self.store.commit(version, path, str(batch_id), rows, info=json.dumps(manifest))
         return True
+
+    def _refresh(self, path: str, reports: list[dt.date], months: set[str], old: dict, manifest: dict) -> int:
+        """Compute and write the result of `months`, and the rows that differ from the version before."""
+        # the report date before a month gives its first new cases and dose period
+        wanted = [k for k, d in enumerate(reports) if month_of(d) in months]
+        needed = sorted({*wanted, *(k - 1 for k in wanted if k)})
+        first_days = [reports[max(k - 1, 0)] for k in wanted]
+        spans = {month_of(a + dt.timedelta(n)) for a, k in zip(first_days, wanted) for n in range((reports[k] - a).days + 1)}
+
+        def stored(table: str, schema: str) -> DataFrame:
+            paths = [p for m, p in manifest[table].items() if m in spans | months]
+            return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+        every = self.spark.createDataFrame([(d,) for d in reports], f"{D} date")
+        periods = report_periods(report_calendar(every))
+        dates = every.where(F.col(D).isin([reports[k] for k in needed]))
+        in_months = F.date_format(D, "yyyy-MM").isin(sorted(months))
+        calendar = Calendar(pin_small(report_calendar(dates)), pin_small(periods),
+                            pin_small(day_to_report_map(periods.where(in_months))))
+        sources = sources_from_state(self.dim, stored("cases", CASES_SCHEMA), stored("doses", DOSES_SCHEMA))
+        result = self.compute(sources, calendar).where(in_months)
+        if not months:
+            result.write.parquet(f"{path}/updates")
+            return 0
+        self._write(result, path, "result", months, manifest)
+        written = self.spark.read.schema(result.schema).parquet(*[manifest["result"][m] for m in sorted(months)])
+        before = [p for m, p in old["result"].items() if m in months]
+        changed = written.exceptAll(self.spark.read.schema(result.schema).parquet(*before)) if before else written
+        changed.write.parquet(f"{path}/updates")
+        for small in (calendar.dates, calendar.periods, calendar.day_map):
+            small.df.unpersist()
+        return written.count()
