@@ -156,11 +156,13 @@ def _candidates(index: LatentIndex, texts: list[list[bytes]], min_cosine: float)
     halves = ids.reshape(-1, STEP)
     for k in range(0, len(at), 2048):
         part = at[k:k + 2048]
-        second = np.where(joined[part, None], halves[part + 1], other)
-        vectors = np.zeros((len(part), index.vectors.shape[1]), np.float32)
-        for words in (*halves[part].T, *second.T):
-            vectors += index.vectors[words]
-        cosine = vectors @ index.passages.T / np.sqrt(whole[part])[:, None]
+        # neighbouring passages share a half, which is summed once
+        used, place = np.unique([part, np.where(joined[part], part + 1, len(halves) - 1)], return_inverse=True)
+        sums = np.zeros((len(used), index.vectors.shape[1]), np.float32)
+        for words in halves[used].T:
+            sums += index.vectors[words]
+        first, second = place.reshape(2, -1)
+        cosine = (sums[first] + sums[second]) @ index.passages.T / np.sqrt(whole[part])[:, None]
         for row, passage in zip(*np.nonzero(cosine >= min_cosine)):
             text = int(owner[part[row]])
             yield text, int(part[row] * STEP - starts[text]), int(index.owners[passage]), float(cosine[row, passage])
