@@ -6,7 +6,8 @@ negative, each with a weight learned from pages whose author marked the content
 the marked part. One linear scan finds the contiguous region with the highest
 total. The region names the content's container; its text blocks, without
 navigation, forms, notices, adverts, comments and hidden parts inside it, are
-the result.
+the result. An element that looks like such a part but holds the content itself,
+as a form around the whole page does, stays.
 
 White space inside a block becomes one space and blocks are joined by two line
 feeds. NULL, empty and tag-only pages give an empty text. Malformed markup is
@@ -39,10 +40,17 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 CONTAINERS = {"article", "main", "section", "div", "td", "body", "html"}
 DROPPED_TAGS = {"nav", "footer", "aside", "form", "button", "select", "iframe", "noscript", "template", "svg", "dialog",
                 "menu", "object", "canvas", "audio", "video", "head"}
+# What can stand in a head; anything else ends it.
+HEAD_TAGS = {"head", "title", "meta", "link", "base", "script", "style", "noscript", "template"}
 # Words in a class, id or role that mark parts beside the content.
 DROPPED_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo
     consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related
     replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# Names of parts that are often longer than a short article beside them.
+WORDY_NAMES = set("""breadcrumb breadcrumbs comment comments contentinfo cookie cookies disqus footer masthead menu nav navbar
+    navigation replies""".split())
+# Share of the region's words above which an element is the content and no part beside it; hidden parts stay out.
+BESIDE, WORDY, HIDDEN = 0.5, 0.9, 1.0
 # Elements that end an open element of the same set without an end tag.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -54,7 +62,8 @@ class Page:
 
     parents: list[int] = field(default_factory=lambda: [-1])
     names: list[str] = field(default_factory=lambda: ["html"])
-    blocks: list[tuple[int, str]] = field(default_factory=list)  # element, text
+    drops: list[float] = field(default_factory=lambda: [0.0])  # per element: 0, or the share of words that keeps it
+    blocks: list[tuple[int, list[tuple[int, str]]]] = field(default_factory=list)  # element, texts with their elements
     items: list[tuple[str, int, int, int]] = field(default_factory=list)  # kind, words, element, marked as content
 
     def path(self, element: int) -> list[int]:
@@ -66,42 +75,44 @@ class Page:
         return out
 
 
-def _dropped(name: str, attributes: str, in_content: bool) -> bool:
-    if name in DROPPED_TAGS or name == "header" and not in_content:
-        return True
+def _dropped(name: str, attributes: str, in_content: bool) -> float:
+    """0 for an element that may be content, else the share of the region's words above which it is kept all the same."""
+    share = HIDDEN if name in ("head", "template") else BESIDE if name == "form" else \
+        WORDY if name in DROPPED_TAGS or name == "header" and not in_content else 0.0
     for key, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), value.strip("\"'")
         if key == "hidden" or key == "aria-hidden" and value == "true":
-            return True
+            return HIDDEN
         if key == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if key in ("class", "id", "role") and name not in ("html", "body") \
-                and any(w.lower() in DROPPED_NAMES for w in _WORD.findall(value)):
-            return True
-    return False
+            return HIDDEN
+        if key in ("class", "id", "role") and name not in ("html", "body"):
+            named = DROPPED_NAMES.intersection(w.lower() for w in _WORD.findall(value))
+            if named:
+                share = max(share, WORDY if named & WORDY_NAMES else BESIDE)
+    return share
 
 
 def scan(source: str) -> Page:
     """Read a page in one pass."""
     page = Page()
-    stack = [(0, False, False)]  # element, dropped, inside a marked content element
-    parts: list[str] = []
+    stack = [(0, False)]  # element, inside a marked content element
+    parts: list[tuple[int, str]] = []
     at, end = 0, len(source)
 
     def flush() -> None:
-        text = " ".join("".join(parts).split())
-        if text:
-            page.blocks.append((stack[-1][0], text))
+        if any(not text.isspace() for _, text in parts):
+            page.blocks.append((stack[-1][0], parts[:]))
         parts.clear()
 
     def add(raw: str) -> None:
-        element, dropped, content = stack[-1]
         text = html.unescape(raw)
         words = len(text.split())
+        if words and page.names[stack[-1][0]] == "head":
+            stack.pop()
+        element, content = stack[-1]
         if words:
             page.items.append((f"word:{page.names[element]}", words, element, content))
-        if not dropped:
-            parts.append(text)
+        parts.append((element, text))
 
     while at < end:
         tag = _MARKUP.search(source, at)
@@ -115,16 +126,21 @@ def scan(source: str) -> Page:
             continue
         name = name.lower()
         if name == "br":
-            parts.append(" ")
+            parts.append((stack[-1][0], " "))
         if name not in INLINE:
             flush()
-        page.items.append((f"tag:{name}", 0, stack[-1][0], stack[-1][2]))
+        page.items.append((f"tag:{name}", 0, stack[-1][0], stack[-1][1]))
         if closing:
             for depth in range(len(stack) - 1, 0, -1):
                 if page.names[stack[depth][0]] == name:
                     del stack[depth:]
                     break
             continue
+        if name not in HEAD_TAGS:
+            heads = [depth for depth, (e, _) in enumerate(stack) if page.names[e] == "head"] if name == "body" else \
+                [len(stack) - 1] if page.names[stack[-1][0]] == "head" else []
+            if heads:
+                del stack[heads[0]:]
         if name in VOID:
             continue
         if name in RAW:
@@ -134,13 +150,13 @@ def scan(source: str) -> Page:
         ends = SIBLINGS.get(name, ())
         while len(stack) > 1 and name not in INLINE and (
                 (top := page.names[stack[-1][0]]) == "p" or top in ends or top in INLINE and "p" in
-                [page.names[e] for e, _, _ in stack[-8:]]):
+                [page.names[e] for e, _ in stack[-8:]]):
             stack.pop()
-        _, dropped, content = stack[-1]
+        content = stack[-1][1]
         page.parents.append(stack[-1][0])
         page.names.append(name)
-        stack.append((len(page.names) - 1, dropped or _dropped(name, attributes, content),
-                      content or name in ("article", "main")))
+        page.drops.append(_dropped(name, attributes, content))
+        stack.append((len(page.names) - 1, content or name in ("article", "main")))
     flush()
     return page
 
@@ -158,13 +174,26 @@ def _region(page: Page, weights: dict[str, float]) -> tuple[int, int]:
     return found
 
 
+def _left_out(page: Page, held: list[int], content: set[int]) -> list[bool]:
+    """Per element, whether its text is beside the content. `held`: words of the region directly in each element;
+    elements in `content` stay."""
+    held = held[:]
+    for e in range(len(held) - 1, 0, -1):  # parents come before their children
+        held[page.parents[e]] += held[e]
+    out = [False] * len(held)
+    for e in range(1, len(held)):
+        out[e] = out[page.parents[e]] or page.drops[e] > 0 and e not in content and held[e] <= page.drops[e] * held[0]
+    return out
+
+
 def main_text(source: str, weights: dict[str, float]) -> str:
     """The main text of one page; `weights` gives the share of content per kind of word and tag."""
     page = scan(source)
     first, last = _region(page, weights)
-    marked, shared = Counter(), None
+    marked, shared, held = Counter(), None, [0] * len(page.names)
     for _, words, element, _ in page.items[first:last + 1]:
         if words:
+            held[element] += words
             path = page.path(element)
             contents = [e for e in path if page.names[e] in ("article", "main")]
             if contents:
@@ -175,7 +204,12 @@ def main_text(source: str, weights: dict[str, float]) -> str:
         return ""
     container = marked.most_common(1)[0][0] if marked else \
         next((e for e in shared if page.names[e] in CONTAINERS), 0)
-    return "\n\n".join(text for element, text in page.blocks if container in page.path(element))
+    if not marked and any(words and content for _, words, _, content in page.items):
+        held = [0] * len(held)  # the region missed the marked content, so it tells nothing about the other parts
+    out = _left_out(page, held, set(page.path(container)) if marked else set())
+    texts = (" ".join("".join(text for e, text in parts if not out[e]).split())
+             for element, parts in page.blocks if container in page.path(element))
+    return "\n\n".join(filter(None, texts))
 
 
 def content_weights(pages: DataFrame, max_pages: int = 1_000) -> dict[str, float]:
