@@ -2,9 +2,10 @@
 
 Ordinary words and identifiers are cheap for a subword tokenizer: several
 characters per token. Keys and passwords are random, so their characters per
-token are few. Strings of letters, digits and key symbols are measured that way
-after known digests (a digest name before them), UUIDs, plain words, numbers and
-paths are set aside.
+token are few. Strings of 8 or more letters, digits and key symbols are measured
+that way. Set aside are known digests (a digest name before them), UUIDs, numbers,
+words and identifiers made of words, and paths whose every part is one of these
+or cheap for the tokenizer.
 
 Known patterns: assignments to names such as `password`, access keys that start
 with AKIA, and long runs of hexadecimal digits. Spans are code points, end
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -28,7 +30,12 @@ KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
+# A word with capitals only at its start or throughout, and one with numbers around it; both are too short to be told from random letters above 19 characters.
+_PLAIN = re.compile(r"[A-Z]*[a-z]*|[a-z][A-Z]*")
+_NUMBERED = re.compile(r"\d*(?:[A-Z]*[a-z]*|[a-z][A-Z]*)\d*")
+_JOINTS = re.compile(r"[-_+=]+")
+LONG = 20
 _UUID = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", re.I)
 _DIGEST_NAME = re.compile(r"(md5|sha-?(1|224|256|384|512)|checksum|digest|integrity|commit|etag)\W{0,4}$", re.I)
 
@@ -51,17 +58,34 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return spans + [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
 
 
+def _named(s: str, word: re.Pattern) -> bool:
+    """Whether `s` is words of the form `word`, joined by symbols."""
+    return all(len(w) < LONG and word.fullmatch(w) for w in _JOINTS.split(s))
+
+
+def _ordinary(s: str, cheap: Callable[[str], bool]) -> bool:
+    """Whether `s` is recognised as a number, word, identifier or path."""
+    if not re.search("[A-Za-z]", s):
+        return True
+    parts = s.split("/")
+    if len(parts) > 1:
+        return all(_named(p, _NUMBERED) or cheap(p) for p in parts)
+    return _named(s, _NUMBERED if len(s) < LONG else _PLAIN)
+
+
 def random_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of strings with few characters per token that are no digest or identifier."""
+    def cheap(s: str) -> bool:
+        return len(s) > max_chars_per_token * len(encoding.encode_ordinary(s))
+
     found = []
     for m in _CANDIDATE.finditer(text):
         s = m[0]
-        if not (re.search("[0-9]", s) and re.search("[A-Za-z]", s)) or _UUID.search(s) or s.count("/") > 3:
+        if len(s) < LONG and _PLAIN.fullmatch(s) or cheap(s) or _ordinary(s, cheap) or _UUID.search(s):
             continue
         if _DIGEST_NAME.search(text, max(0, m.start() - 20), m.start()):
             continue
-        if len(s) <= max_chars_per_token * len(encoding.encode_ordinary(s)):
-            found.append((m.start(), 3, m.end()))
+        found.append((m.start(), 3, m.end()))
     return found
 
 
