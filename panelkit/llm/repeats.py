@@ -14,7 +14,7 @@ Equal strings have equal anchors at equal distances, so
 2. anchors whose whole run recurs elsewhere are settled too: all of it repeats;
 3. the distinct runs left under one anchor, at the edges of repeated passages,
    are sorted as suffixes, from every start in them, by deep-shallow sorting:
-   multikey quicksort on the first 16 bytes, then blind tries, which look only at
+   whole columns of 8-byte words for the first 16 bytes, then blind tries, which look only at
    the places where the members of a group differ. Neighbours that agree over
    `length` bytes are repeats.
 
