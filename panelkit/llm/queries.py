@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import decontamination, licenses, main_text, minhash, packing, quality, repeats, secret_scan, simhash, toxicity
+from panelkit.llm import decontamination, infilling, licenses, main_text, minhash, packing, quality, repeats, secret_scan, simhash, toxicity
 from panelkit.llm.store import crc_bucket, stored
 from panelkit.sources.tables import read_table
 
@@ -92,6 +92,14 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
 
 
+def infilled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: its form, its cuts, and digests of the output and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(read_table(spark, base_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                       digest(infilling.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it."""
     return decontamination.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
