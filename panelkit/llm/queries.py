@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import decontamination, infilling, licenses, main_text, minhash, packing, quality, repeats, secret_scan, simhash, toxicity
+from panelkit.llm import (collocations, decontamination, infilling, jaccard, licenses, main_text, minhash, packing, quality, repeats,
+                          secret_scan, simhash, toxicity)
 from panelkit.llm.store import crc_bucket, stored
 from panelkit.sources.tables import read_table
 
@@ -100,6 +101,16 @@ def infilled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
                        digest(infilling.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
 
 
+def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases that belong together in each language of the documents, best first."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))
+
+
+def document_jaccard_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shingle set size and group of every document, linked where four fifths of all shingles are shared."""
+    return jaccard.similar_groups(read_table(spark, base_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it."""
     return decontamination.find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
