@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from panelkit.llm.ngrams import frequent_filter, holds, ngram_hashes, numbered, text_size
 from panelkit.llm.store import stored
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 BREAK = b"\xff"  # never part of UTF-8
 # Lower-cases A-Z, makes tabs spaces, and marks the ends of pieces.
 _TABLE = bytes(0xFF if chr(b) in ".,;:!?\n\x0b\x0c\r" else 0x20 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -75,7 +75,7 @@ def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, shar
             yield np.concatenate([np.zeros(0, np.uint64), *(hashes for _, _, hashes, _ in runs(lang, words, max_words))])
 
     # with equal shares, a phrase below this support in every shard stays below min_count in all of them
-    candidates = frequent_filter(texts, mined, -(-min_count // shards), text_size(texts), shards)
+    candidates = frequent_filter(texts, mined, [-(-min_count // shards)], text_size(texts), shards)
     shared = docs.sparkSession.sparkContext.broadcast(candidates)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
-from panelkit.llm.ngrams import FILTER_BITS, frequent_filter, holds, ngram_hashes, numbered, text_size
+from panelkit.llm.ngrams import FILTER_BITS, filter_of, frequency_levels, frequent_filter, holds, ngram_hashes, numbered, text_size
 from panelkit.llm.store import per_batch, stored
 
 SHINGLE = 5
@@ -122,7 +122,7 @@ def _cells(prefixes: DataFrame, percent: int) -> DataFrame:
     """(cell, digest, n) of all texts that may be linked with another; linked texts share a cell."""
     arrays = lambda batch: [np.frombuffer(b, np.uint64) for b in batch.column("first").to_pylist()]
     size = prefixes.agg(F.sum(F.octet_length("first"))).first()[0] or 0
-    met = prefixes.sparkSession.sparkContext.broadcast(frequent_filter(prefixes.select("first"), lambda b: _gathered(b, arrays), 2, size))
+    met = prefixes.sparkSession.sparkContext.broadcast(frequent_filter(prefixes.select("first"), lambda b: _gathered(b, arrays), [2], size))
 
     def entries(batch: pa.RecordBatch) -> dict:
         kept = [a[holds(met.value, a)] for a in arrays(batch)]
@@ -142,13 +142,14 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -
     """
     docs = docs.select("doc_id", "text")
     kind, size = docs.schema["doc_id"].dataType.simpleString(), text_size(docs)
-    # rarer shingles than this are too many for the filter; which ones it holds decides the order only
-    often = docs.sparkSession.sparkContext.broadcast(frequent_filter(
-        docs.select("text"), lambda b: _gathered(b, lambda part: shingle_sets(part.column("text"), shingle)), max(2, size >> FILTER_BITS), size))
+    share = docs.sparkSession.sparkContext.broadcast
+    # shingles used less often than the first limit are too many for the filter; it decides the order only
+    limits = [max(2, size >> FILTER_BITS) * 8 ** k for k in range(4)]
+    often = share(frequent_filter(docs.select("text"), lambda b: _gathered(b, lambda part: shingle_sets(part.column("text"), shingle)), limits, size))
 
     def first_shingles(hashes: np.ndarray) -> bytes:
         count = len(hashes) + percent * -len(hashes) // 100 + 1
-        return hashes[np.argsort(holds(often.value, hashes), kind="stable")[:count]].tobytes()
+        return hashes[np.argsort(frequency_levels(often.value, hashes, len(limits)), kind="stable")[:count]].tobytes()
 
     def described(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch.column("text"), shingle)
@@ -160,12 +161,14 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -
     once = described_docs.join(texts, ["digest", "doc_id"], "left_semi")
     cells = stored(_cells(once, percent), "cells")
 
+    wanted = share(filter_of(texts.join(cells, "digest", "left_semi").select(F.xxhash64("doc_id"))))
+
     def whole(batch: pa.RecordBatch) -> dict:
-        sets = [s.tobytes() for s in shingle_sets(batch.column("text"), shingle)]
-        return {"digest": [xxhash.xxh3_128_digest(s) for s in sets], "shingles": sets}
+        rows = np.flatnonzero(holds(wanted.value, np.asarray(batch.column("id_hash")).view(np.uint64)))
+        sets = [s.tobytes() for s in shingle_sets(batch.column("text").take(pa.array(rows)), shingle)]
+        return {"digest": pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()), "shingles": pa.array(sets, pa.binary())}
 
-    wanted = texts.join(cells.select("digest").distinct(), "digest", "left_semi").select("doc_id")
-    sets = docs.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(per_batch(whole, 500), "digest binary, shingles binary")
+    sets = docs.select(F.xxhash64("doc_id").alias("id_hash"), "text").mapInArrow(per_batch(whole, 500), "digest binary, shingles binary")
     blocks = cells.groupBy("cell").agg(F.ceil(F.sum("n") / CELL_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.hash("digest"), F.col("blocks"))
     other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))

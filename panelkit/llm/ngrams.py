@@ -1,10 +1,12 @@
-"""Hashes of word n-grams, and fixed-size filters of the n-grams that occur often.
+"""Hashes of word n-grams, and fixed-size filters of hashes.
 
-`frequent_filter` counts hashed n-grams over all rows. Tasks send them in sorted
-blocks of 32-bit values, one block per part of the hash space, so a part's count
-needs a few bytes per n-gram. The result is a bit array of fixed size: every
-n-gram that is frequent enough has its bit set, and so have a few others. Callers
-use it to leave out work, never to decide a result.
+A filter is a bit array of fixed size, small enough to be sent to every task: each
+hash that was entered has its bit set, and so have a few others. Callers use
+it to leave out work, never to decide a result.
+
+`frequent_filter` enters the n-grams that are frequent over all rows. Tasks send them in
+sorted blocks of 32-bit values, one block per part of the hash space, so counting takes
+a few bytes per n-gram.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 
 FILTER_BITS = 28
 # Text bytes whose n-grams one task merges at a time.
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PER_BITMAP = 32_768  # bits in one value of Spark's bitmap functions
+_NEXT = 0x9E3779B1  # a hash times this has its bit for the next limit
 
 
 def numbered(words: list[bytes]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
@@ -46,16 +49,38 @@ def ngram_hashes(hashed: np.ndarray, size: int) -> np.ndarray:
 
 
 def holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether the filter has each hash's bit."""
+    """Whether the filter has each hash (64-bit, unsigned)."""
     place = hashes & np.uint64((1 << FILTER_BITS) - 1)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def frequency_levels(bits: np.ndarray, hashes: np.ndarray, limits: int) -> np.ndarray:
+    """How many of the filter's `limits` limits each hash reaches."""
+    levels = np.zeros(len(hashes), np.int8)
+    for _ in range(limits):
+        levels += holds(bits, hashes)
+        hashes = hashes * np.uint64(_NEXT)
+    return levels
+
+
+def filter_of(hashes: DataFrame) -> np.ndarray:
+    """The filter of all values of the one long column of `hashes`."""
+    # the bitmap functions count positions from one
+    places = hashes.select((F.col(hashes.columns[0]).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1).alias("place"))
+    bitmaps = places.groupBy(F.bitmap_bucket_number("place").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in bitmaps.toLocalIterator():  # 32 MB at most
+        start = (row["at"] - 1) * _PER_BITMAP // 8
+        bits[start:start + _PER_BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
+    return bits
+
+
 def frequent_filter(docs: DataFrame, hashed: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
-                    min_count: int, text_bytes: int, shards: int = 1) -> np.ndarray:
-    """The filter of all hashes that occur `min_count` times or more in at least one of `shards` shards.
+                    limits: list[int], text_bytes: int, shards: int = 1) -> np.ndarray:
+    """The filter of all hashes that occur as often as a limit in at least one of `shards` shards.
 
-    `hashed` turns a partition's batches into arrays of 64-bit hashes, repeats included.
+    `hashed` turns a partition's batches into arrays of 64-bit hashes, repeats included. With several
+    rising limits, `frequency_levels` tells which ones a hash reaches.
     """
     parts = text_bytes // shards // PART_BYTES + 1
 
@@ -78,18 +103,15 @@ def frequent_filter(docs: DataFrame, hashed: Callable[[Iterator[pa.RecordBatch]]
         order = np.argsort(values, kind="stable")
         values = values[order]
         first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-        found = values[first][np.add.reduceat(counts[order].astype(np.int64), first) >= min_count]
-        # the bitmap functions count positions from one
-        return pa.table({"place": (found & np.uint32((1 << FILTER_BITS) - 1)).astype(np.int64) + 1})
-
-    places = docs.mapInArrow(blocks, "shard int, part long, hashes binary, counts binary") \
-        .groupBy("shard", "part").applyInArrow(often, "place long")
-    bitmaps = places.groupBy(F.bitmap_bucket_number("place").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for row in bitmaps.toLocalIterator():  # 32 MB at most
-        start = (row["at"] - 1) * _PER_BITMAP // 8
-        bits[start:start + _PER_BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+        counts, values = np.add.reduceat(counts[order].astype(np.int64), first), values[first].astype(np.uint64)
+        found = []
+        for limit in limits:
+            found.append(values[counts >= limit].view(np.int64))
+            values = values * np.uint64(_NEXT)
+        return pa.table({"hash": np.concatenate(found)})
+
+    return filter_of(docs.mapInArrow(blocks, "shard int, part long, hashes binary, counts binary")
+                     .groupBy("shard", "part").applyInArrow(often, "hash long"))
 
 
 def text_size(docs: DataFrame, column: str = "text") -> int:
