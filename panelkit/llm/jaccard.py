@@ -5,9 +5,9 @@ shingles. The join multiplies the incidence matrix of texts and shingles with it
 blocks, and only where a link is possible:
 
 * Texts with equal sets are one row of the matrix, however many copies there are.
-* All shingles have one order, the often used ones last. The sets of linked texts meet
-  within their first few shingles (a share of `100 - percent` hundredths and one more), so
-  only these are exchanged.
+* All shingles have one order, the often used ones last. Linked texts share most of their shingles, so
+  they share a certain number of their first ones. Only these are exchanged, and a text that
+  has fewer of them in common with all others is dropped.
 * Of the texts that meet in a shingle, the one with the most shared shingles names a cell,
   and all of them enter it. So linked texts share a cell, and similar texts a few cells only. A large cell is
   dealt into blocks, and each pair of blocks is multiplied on its own.
@@ -118,6 +118,16 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
+def _least_shared(n: int, percent: int) -> int:
+    """The fewest shingles that a text with `n` of them shares with one it is linked with."""
+    return -(-percent * n // 100)
+
+
+def _common(n: int) -> int:
+    """How many common shingles are looked for at the start of a text with `n` of them."""
+    return n // 10 + 1
+
+
 def _cells(prefixes: DataFrame, percent: int) -> DataFrame:
     """(cell, digest, n) of all texts that may be linked with another; linked texts share a cell."""
     arrays = lambda batch: [np.frombuffer(b, np.uint64) for b in batch.column("first").to_pylist()]
@@ -126,6 +136,8 @@ def _cells(prefixes: DataFrame, percent: int) -> DataFrame:
 
     def entries(batch: pa.RecordBatch) -> dict:
         kept = [a[holds(met.value, a)] for a in arrays(batch)]
+        # the smallest text it can be linked with guarantees the fewest common ones
+        kept = [a if len(a) >= _common(_least_shared(n, percent)) else a[:0] for a, n in zip(kept, batch.column("n").to_pylist())]
         rows = np.repeat(np.arange(len(kept)), [len(a) for a in kept])
         return {"shingle": np.concatenate([np.zeros(0, np.uint64), *kept]).view(np.int64), "digest": batch.column("digest").take(pa.array(rows)),
                 "n": batch.column("n").take(pa.array(rows)), "shared": np.array([len(a) for a in kept], np.int64)[rows]}
@@ -143,12 +155,13 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -
     docs = docs.select("doc_id", "text")
     kind, size = docs.schema["doc_id"].dataType.simpleString(), text_size(docs)
     share = docs.sparkSession.sparkContext.broadcast
-    # shingles used less often than the first limit are too many for the filter; it decides the order only
-    limits = [max(2, size >> FILTER_BITS) * 8 ** k for k in range(4)]
+    # The filter decides the order only. Its first limit keeps the shingles that reach it fewer than its bits:
+    # each of them takes that many places in the text, of seven bytes or so.
+    limits = [max(2, size >> FILTER_BITS + 2) * 8 ** k for k in range(4)]
     often = share(frequent_filter(docs.select("text"), lambda b: _gathered(b, lambda part: shingle_sets(part.column("text"), shingle)), limits, size))
 
     def first_shingles(hashes: np.ndarray) -> bytes:
-        count = len(hashes) + percent * -len(hashes) // 100 + 1
+        count = len(hashes) - _least_shared(len(hashes), percent) + _common(len(hashes))
         return hashes[np.argsort(frequency_levels(often.value, hashes, len(limits)), kind="stable")[:count]].tobytes()
 
     def described(batch: pa.RecordBatch) -> dict:
