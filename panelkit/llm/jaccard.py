@@ -128,22 +128,37 @@ def _common(n: int) -> int:
     return n // 10 + 1
 
 
-def _cells(prefixes: DataFrame, percent: int) -> DataFrame:
-    """(cell, digest, n) of all texts that may be linked with another; linked texts share a cell."""
-    arrays = lambda batch: [np.frombuffer(b, np.uint64) for b in batch.column("first").to_pylist()]
+def _cells(prefixes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(cell, digest, n) of all texts that may be linked with another; linked texts share a cell.
+
+    `texts` names one row (digest, doc_id) of `prefixes` for each set. A filter leaves out the other copies
+    without an exchange; the few that pass it change nothing.
+    """
+    share = prefixes.sparkSession.sparkContext.broadcast
+    chosen = share(filter_of(texts.select(F.xxhash64("digest", "doc_id"))))
+    rows = prefixes.select("digest", "n", "first", F.xxhash64("digest", "doc_id").alias("row"))
+
+    def once(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(holds(chosen.value, np.asarray(batch.column("row")).view(np.uint64))))
+
+    def arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [np.frombuffer(b, np.uint64) for b in batch.column("first").to_pylist()]
+
     size = prefixes.agg(F.sum(F.octet_length("first"))).first()[0] or 0
-    met = prefixes.sparkSession.sparkContext.broadcast(frequent_filter(prefixes.select("first"), lambda b: _gathered(b, arrays), [2], size))
+    met = share(frequent_filter(rows, lambda batches: _gathered(batches, lambda part: arrays(once(part))), [2], size))
 
     def entries(batch: pa.RecordBatch) -> dict:
+        batch = once(batch)
         kept = [a[holds(met.value, a)] for a in arrays(batch)]
         # the smallest text it can be linked with guarantees the fewest common ones
         kept = [a if len(a) >= _common(_least_shared(n, percent)) else a[:0] for a, n in zip(kept, batch.column("n").to_pylist())]
-        rows = np.repeat(np.arange(len(kept)), [len(a) for a in kept])
-        return {"shingle": np.concatenate([np.zeros(0, np.uint64), *kept]).view(np.int64), "digest": batch.column("digest").take(pa.array(rows)),
-                "n": batch.column("n").take(pa.array(rows)), "shared": np.array([len(a) for a in kept], np.int64)[rows]}
+        at = np.repeat(np.arange(len(kept)), [len(a) for a in kept])
+        return {"shingle": np.concatenate([np.zeros(0, np.uint64), *kept]).view(np.int64), "digest": batch.column("digest").take(pa.array(at)),
+                "n": batch.column("n").take(pa.array(at)), "shared": np.array([len(a) for a in kept], np.int64)[at]}
 
-    shown = stored(prefixes.select("digest", "n", "first").mapInArrow(per_batch(entries), "shingle long, digest binary, n long, shared long"), "shingles")
-    first = shown.groupBy("shingle").agg(F.max(F.struct("shared", "digest"))["digest"].alias("cell"), F.count("*").alias("texts")).where("texts > 1")
+    shown = stored(rows.mapInArrow(per_batch(entries), "shingle long, digest binary, n long, shared long"), "shingles")
+    first = shown.groupBy("shingle").agg(F.max(F.struct("shared", "digest"))["digest"].alias("cell"), F.min("digest").alias("least"),
+                                         F.max("digest").alias("greatest")).where("least <> greatest")
     return shown.join(first, "shingle").select("cell", "digest", "n").distinct()
 
 
@@ -171,8 +186,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -
 
     described_docs = stored(docs.mapInArrow(per_batch(described, 500), f"doc_id {kind}, n long, digest binary, first binary"), "shingle-sets")
     texts = stored(described_docs.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
-    once = described_docs.join(texts, ["digest", "doc_id"], "left_semi")
-    cells = stored(_cells(once, percent), "cells")
+    cells = stored(_cells(described_docs.where("n > 0"), texts, percent), "cells")
 
     wanted = share(filter_of(texts.join(cells, "digest", "left_semi").select(F.xxhash64("doc_id"))))
 
