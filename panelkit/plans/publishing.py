@@ -22,6 +22,8 @@ from panelkit.plans.core import numbered_panel
 from panelkit.plans.panel import build_panel, panel_sources
 from panelkit.session import work_dir
 from panelkit.sinks import exports
+from panelkit.sinks.digests import changed_rows, write_with_digests
+from panelkit.sinks.single_file import file_sha256, join_parts
 from panelkit.sinks.tables import merge_by_key, merge_latest_revisions
 from panelkit.sinks.versions import VersionStore
 from panelkit.sources.feeds import kept_rows
@@ -156,6 +158,27 @@ def panel_sql_script(spark: SparkSession, base_dir: str) -> DataFrame:
     return statements
 
 
+def write_release_files(published: DataFrame, folder: str) -> DataFrame:
+    """panel.csv, panel.json and panel.sql in `folder`, each one complete file: (file, n_rows, bytes, sha256).
+
+    Rows are counted in the finished files. An unchanged panel gives the same bytes again.
+    """
+    spark = published.sparkSession
+    parts = work_dir(spark, "release-parts")
+    write_exports(published, parts)
+    sizes = {f"panel.{kind}": join_parts(spark, f"{parts}/{kind}", f"{folder}/panel.{kind}") for kind in ("csv", "json", "sql")}
+    rows = {"panel.csv": exports.read_csv(spark, f"{folder}/panel.csv", spec.PANEL_SCHEMA).count(),
+            "panel.json": exports.read_json_array(spark, f"{folder}/panel.json", spec.PANEL_SCHEMA).count(),
+            "panel.sql": exports.inserted_rows(spark, f"{folder}/panel.sql")}
+    files = spark.createDataFrame([(name, rows[name], size) for name, size in sizes.items()], "file string, n_rows bigint, bytes bigint")
+    return files.join(file_sha256(spark, [f"{folder}/{name}" for name in sizes]), "file")
+
+
+def panel_release_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Release the panel as one CSV, one JSON and one SQL file, with what a downloader needs to check them."""
+    return write_release_files(_published(spark, base_dir), work_dir(spark, "release"))
+
+
 def sql_insert_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The id ranges that each INSERT statement of the script carries."""
     return exports.insert_batches(_published(spark, base_dir))
@@ -191,6 +214,14 @@ def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return _diff(new, old)
 
 
+def stored_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same changes between two stored versions, reading only the months and communes whose digests differ."""
+    folder, panels = work_dir(spark, "versions"), _old_and_new_panels(spark, base_dir)
+    for name, panel in zip(("old", "new"), panels):
+        write_with_digests(panel, f"{folder}/{name}", [F.year(D), F.month(D), F.pmod(F.col(K), F.lit(4))])
+    return changed_rows(f"{folder}/old", f"{folder}/new", panels[1])
+
+
 def publish_if_changed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the earlier release's panel, then today's only if it differs; report the decision."""
     old, new = (pin(p).df for p in _old_and_new_panels(spark, base_dir))  # counted, compared and written

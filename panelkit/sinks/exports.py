@@ -156,6 +156,13 @@ def write_sql_script(statements: DataFrame, path: str) -> None:
     _ordered_text(statements.select(F.col("seq").alias(_SORT), F.col("statement").alias("value")), path)
 
 
+def inserted_rows(spark: SparkSession, path: str) -> int:
+    """How many rows a written script inserts: the tuples of its INSERT statements, brackets within text left out."""
+    statements = spark.read.option("lineSep", ";\n").text(path).where(F.col("value").startswith("INSERT"))
+    values = F.regexp_replace(F.regexp_replace("value", "'[^']*'", ""), r"^[^)]*\) VALUES ", "")
+    return statements.agg(F.coalesce(F.sum(F.regexp_count(values, F.lit(r"\("))), F.lit(0))).first()[0]
+
+
 def insert_batches(published: DataFrame, batch_rows: int = spec.INSERT_BATCH_ROWS, id_col: str = "id") -> DataFrame:
     """The batches of consecutive ids that the INSERT statements carry."""
     return published.groupBy(F.floor(F.col(id_col) / F.lit(batch_rows)).cast("bigint").alias("batch")).agg(
