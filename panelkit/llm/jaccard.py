@@ -157,6 +157,8 @@ def _cells(prefixes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 "n": batch.column("n").take(pa.array(at)), "shared": np.array([len(a) for a in kept], np.int64)[at]}
 
     shown = stored(rows.mapInArrow(per_batch(entries), "shingle long, digest binary, n long, shared long"), "shingles")
+    for used in (chosen, met):
+        used.destroy()
     first = shown.groupBy("shingle").agg(F.max(F.struct("shared", "digest"))["digest"].alias("cell"), F.min("digest").alias("least"),
                                          F.max("digest").alias("greatest")).where("least <> greatest")
     return shown.join(first, "shingle").select("cell", "digest", "n").distinct()
@@ -185,6 +187,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -
                 "first": [first_shingles(s) if len(s) else b"" for s in sets]}
 
     described_docs = stored(docs.mapInArrow(per_batch(described, 500), f"doc_id {kind}, n long, digest binary, first binary"), "shingle-sets")
+    often.destroy()
     texts = stored(described_docs.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
     cells = stored(_cells(described_docs.where("n > 0"), texts, percent), "cells")
 
@@ -209,6 +212,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -
 
     links = dealt.join(sets, "digest").groupBy("cell", "row", "column").applyInArrow(multiplied, "a binary, b binary")
     found = connected_components(links)
+    wanted.destroy()
     members = stored(found.join(texts, found["node"] == texts["digest"]).select("digest", "component", "doc_id"), "members")
     least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = texts.join(members.join(least, "component").select("digest", "component_id"), "digest", "left") \

@@ -11,8 +11,10 @@ a few bytes per n-gram.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -48,22 +50,37 @@ def ngram_hashes(hashed: np.ndarray, size: int) -> np.ndarray:
     return total ^ total >> np.uint64(29)
 
 
-def holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+class HashFilter:
+    """A filter's bits, packed for sending: most of them are unset as long as there are few hashes."""
+
+    def __init__(self, bits: np.ndarray):
+        self.packed = zlib.compress(bits, 1)
+
+    def __getstate__(self) -> dict:
+        return {"packed": self.packed}
+
+    @cached_property
+    def bits(self) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(self.packed), np.uint8)
+
+
+def holds(entered: HashFilter, hashes: np.ndarray) -> np.ndarray:
     """Whether the filter has each hash (64-bit, unsigned)."""
+    bits = entered.bits
     place = hashes & np.uint64((1 << FILTER_BITS) - 1)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def frequency_levels(bits: np.ndarray, hashes: np.ndarray, limits: int) -> np.ndarray:
+def frequency_levels(entered: HashFilter, hashes: np.ndarray, limits: int) -> np.ndarray:
     """How many of the filter's `limits` limits each hash reaches."""
     levels = np.zeros(len(hashes), np.int8)
     for _ in range(limits):
-        levels += holds(bits, hashes)
+        levels += holds(entered, hashes)
         hashes = hashes * np.uint64(_NEXT)
     return levels
 
 
-def filter_of(hashes: DataFrame) -> np.ndarray:
+def filter_of(hashes: DataFrame) -> HashFilter:
     """The filter of all values of the one long column of `hashes`."""
     # the bitmap functions count positions from one
     places = hashes.select((F.col(hashes.columns[0]).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1).alias("place"))
@@ -72,11 +89,11 @@ def filter_of(hashes: DataFrame) -> np.ndarray:
     for row in bitmaps.toLocalIterator():  # 32 MB at most
         start = (row["at"] - 1) * _PER_BITMAP // 8
         bits[start:start + _PER_BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+    return HashFilter(bits)
 
 
 def frequent_filter(docs: DataFrame, hashed: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
-                    limits: list[int], text_bytes: int, shards: int = 1) -> np.ndarray:
+                    limits: list[int], text_bytes: int, shards: int = 1) -> HashFilter:
     """The filter of all hashes that occur as often as a limit in at least one of `shards` shards.
 
     `hashed` turns a partition's batches into arrays of 64-bit hashes, repeats included. With several
