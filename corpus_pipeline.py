@@ -26,17 +26,19 @@ from panelkit.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model, score="_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    score = "_".join(["toxicity", *docs.columns])  # longer than any column's name
+    return toxicity.score_toxicity(docs, model, score=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near-duplicates."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))  # ids may be missing or repeated
-    groups = simhash.near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=3, max_distance=2)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    repeats = Window.partitionBy("_key").orderBy("doc_id")
-    return keyed.join(kept, "_key", "left_semi").withColumn("_n", F.row_number().over(repeats)) \
-        .where("_n = 1").select(*docs.columns)
+    # ids may be missing or repeated; the text's hash tells such rows apart
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
+    keyed = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc"))
+    groups = simhash.near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "doc.text"), shingle=3, max_distance=2)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    repeats = Window.partitionBy("key").orderBy("key")
+    return keyed.join(kept, "key", "left_semi").withColumn("n", F.row_number().over(repeats)).where("n = 1").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
