@@ -31,7 +31,8 @@ def write_with_digests(df: DataFrame, path: str, keys: list[Column]) -> None:
     """Write `df` below `path` in ranges of `keys` (coarse to fine), with the digests of every level."""
     spark, columns = df.sparkSession, df.columns
     name = F.concat_ws(".", *[F.coalesce(k.cast("string"), F.lit("none")) for k in keys])
-    df.withColumn(RANGE, name).write.partitionBy(RANGE).parquet(f"{path}/{DATA}")
+    # few files per range; a range with many rows is still written by several tasks
+    df.withColumn(RANGE, name).hint("rebalance", RANGE).write.partitionBy(RANGE).parquet(f"{path}/{DATA}")
     written = read_data(spark, path, df, None)
     finest = written.groupBy(RANGE).agg(F.count("*").alias("rows"), F.sum(_row_hash(columns, 1)).alias("first_sum"), F.sum(_row_hash(columns, 2)).alias("second_sum"))
     level = F.explode(F.sequence(F.lit(1), F.lit(len(keys)))).alias("level")
