@@ -167,8 +167,3 @@ def insert_batches(published: DataFrame, batch_rows: int = spec.INSERT_BATCH_ROW
     """The batches of consecutive ids that the INSERT statements carry."""
     return published.groupBy(F.floor(F.col(id_col) / F.lit(batch_rows)).cast("bigint").alias("batch")).agg(
         F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id"), F.count("*").cast("int").alias("n_rows"))
-
-
-def typed_like(df: DataFrame, schema: tuple[tuple[str, str], ...]) -> DataFrame:
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in schema])
-
