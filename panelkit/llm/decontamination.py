@@ -41,6 +41,7 @@ STEP = WINDOW // 2
 WINDOWS = (4, 8, 16, WINDOW)  # an item is searched with the least that holds it
 OPENING = 4  # words by which copies of an item are looked up
 ANSWER_WORDS = 5
+SLICE = 1024
 _PLACES = np.random.default_rng(5).integers(0, 1 << 63, OPENING, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 # Letters and digits stay, other ASCII characters separate words.
@@ -135,11 +136,34 @@ def _passage_starts(n: int) -> range:
     return range(0, max(n - STEP, 1), STEP)
 
 
+def _sums(values: np.ndarray, rows: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` owners, the sum of the rows of `values` that it holds."""
+    order = np.argsort(owners, kind="stable")
+    found, first, counts = np.unique(owners[order], return_index=True, return_counts=True)
+    total = np.zeros((size, values.shape[1]), values.dtype)
+    many = counts > 32
+    for owner, start, count in zip(found[many], first[many], counts[many]):
+        total[owner] = values[rows[order[start:start + count]]].sum(axis=0)
+    # of the others, each step takes one row of every owner that has one left
+    found, first, counts = found[~many], first[~many], counts[~many]
+    for turn in range(counts.max(initial=0)):
+        left = counts > turn
+        total[found[left]] += values[rows[order[first[left] + turn]]]
+    return total
+
+
+def _gram_product(passages: list[np.ndarray], scales: np.ndarray, thin: np.ndarray) -> np.ndarray:
+    """The passages' incidence matrix, transposed, times itself times `thin`."""
+    words, owners = np.concatenate(passages), np.repeat(np.arange(len(passages)), [len(p) for p in passages])
+    sums = _sums(thin, words, owners, len(passages)) * (scales * scales).astype(np.float32)[:, None]
+    return _sums(sums, owners, words, len(thin))
+
+
 def _latent_space(rows: DataFrame, weights: np.ndarray, rank: int, passes: int) -> np.ndarray:
     """Leading right singular vectors of the weighted passages in `rows` (words array<int>, scale double).
 
-    Each pass multiplies a thin matrix by the passages and back in the tasks and
-    sums the parts, one vocabulary-sized matrix per partition.
+    Each pass multiplies a thin matrix by the passages and back in the tasks. The tasks' parts are summed there
+    too, in slices of SLICE words, so the driver gets one vocabulary-sized matrix however many tasks there are.
     """
     size = len(weights) - 1
     basis = np.random.default_rng(11).standard_normal((size, min(rank + 8, size)))
@@ -150,14 +174,20 @@ def _latent_space(rows: DataFrame, weights: np.ndarray, rank: int, passes: int)
         def multiplied(batches: Iterator[pa.RecordBatch], thin: np.ndarray = thin) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(thin)
             for batch in batches:
-                for words, scale in zip(batch.column("words").to_pylist(), batch.column("scale").to_pylist()):
-                    if words:
-                        np.add.at(total, words, np.float32(scale * scale) * thin[words].sum(axis=0))
-            yield pa.RecordBatch.from_pydict({"part": [total.tobytes()]})
-
-        parts = rows.mapInArrow(multiplied, "part binary").collect()
-        total = sum(np.frombuffer(r["part"], np.float32).reshape(thin.shape).astype(float) for r in parts)
-        basis = total * weights[:-1, None]
+                for start in range(0, batch.num_rows, 1000):
+                    part = batch.slice(start, 1000)
+                    total += _gram_product([np.array(w, np.int32) for w in part.column("words").to_pylist()], np.asarray(part.column("scale")), thin)
+            starts = range(0, len(total), SLICE)
+            yield pa.RecordBatch.from_pydict({"slice": pa.array(range(len(starts)), pa.int32()), "part": [total[k:k + SLICE].tobytes() for k in starts]})
+
+        def summed(table: pa.Table) -> pa.Table:
+            parts = (np.frombuffer(b.as_buffer(), np.float32) for b in table.column("part"))
+            return pa.table({"slice": table.column("slice")[:1], "part": [sum(parts).tobytes()]})
+
+        schema = "slice int, part binary"
+        parts = rows.mapInArrow(multiplied, schema).groupBy("slice").applyInArrow(summed, schema).collect()
+        total = np.concatenate([np.frombuffer(r["part"], np.float32) for r in sorted(parts, key=lambda r: r["slice"])])
+        basis = total.reshape(thin.shape) * weights[:-1, None]
     left, _, _ = np.linalg.svd(basis, full_matrices=False)
     return left[:, :rank]
 

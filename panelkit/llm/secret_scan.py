@@ -9,15 +9,18 @@ or cheap for the tokenizer.
 
 Known patterns: assignments to names such as `password`, access keys that start
 with AKIA, and long runs of hexadecimal digits. Spans are code points, end
-exclusive. NULL and empty texts have no spans.
+exclusive. NULL and empty texts have no spans; repeated rows each get theirs. The time
+grows in proportion to a text's length.
 """
 
 from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -91,10 +94,14 @@ def random_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: fl
 
 def find_secrets(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float = 2.0) -> list[tuple[int, int, int]]:
     """All spans in order of start, then kind; random strings only where no known pattern lies."""
-    spans = known_spans(text)
-    extra = [r for r in random_spans(text, encoding, max_chars_per_token)
-             if not any(s < r[2] and r[0] < e for s, _, e in spans)]
-    return sorted(spans + extra)
+    spans = sorted(known_spans(text))
+    starts, reached = [s for s, _, _ in spans], list(accumulate((e for _, _, e in spans), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)  # known spans that begin before `end`
+        return not before or reached[before - 1] <= start
+
+    return sorted(spans + [r for r in random_spans(text, encoding, max_chars_per_token) if free(r[0], r[2])])
 
 
 def scan_secrets(docs: DataFrame, ranks: str, max_chars_per_token: float = 2.0) -> DataFrame:
