@@ -8,13 +8,16 @@ joined with a table of license notices: a block matches when it holds at least
 
 The join is exact: words are ordered by how many blocks of the whole corpus hold
 them, rarest first; a matching block must hold one of the first words of the
-notice in that order (prefix filter), have enough words (length filter), and
+notice in that order (prefix filter), have enough words of notices (length filter), and
 from the first shared word on both sides must have enough words left (positional
-filter). Survivors are compared in full, and the shared words must stand close
-together, so that a long paragraph does not match by chance. The templates are a
-fixed short table, so each task holds them; the corpus is never shuffled.
+filter). Survivors are compared in full, and every block that reaches the threshold is
+reported. The templates are a fixed short table, so each task holds them; the corpus is never shuffled.
 
-NULL and empty texts have no words, no labels and a score of 0.
+Relatives such as two versions of one license share most words. Where a block matches
+both, the words that tell them apart decide which one gives the label.
+
+NULL and empty texts have no words, no labels and a score of 0. Repeated rows each get
+their result. The time grows in proportion to a text's length.
 """
 
 from __future__ import annotations
@@ -31,11 +34,12 @@ from panelkit.llm.store import per_batch, texts_of
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# Label, the words that tell the license from its relatives, and the notice as it is commonly printed.
+# Label, words that tell the license from its relatives, and the notice as it is commonly printed.
 TEMPLATES = (
-    ("mit", "released mit license", "Released under the MIT License"),
     ("mit", "permission charge", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
      "associated documentation files, to deal in the Software without restriction"),
+    ("mit", "substantial portions", "The above copyright notice and this permission notice shall be included in all copies or substantial "
+     "portions of the Software"),
     ("apache-2", "apache license 2", "Licensed under the Apache License, Version 2.0"),
     ("bsd", "bsd license", "Use of this source code is governed by a BSD style license"),
     ("bsd", "redistribution binary", "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -101,43 +105,45 @@ class NoticeIndex:
     """The templates in global word order, indexed by their prefix words."""
 
     def __init__(self, ranks: dict[bytes, int], threshold: float):
-        self.prefixes: dict[bytes, list[tuple]] = {}
-        for label, key, words in _template_words():
-            ordered = sorted(words, key=ranks.__getitem__)
+        self.ranks, self.threshold = ranks, threshold
+        self.notices = _template_words()
+        self.prefixes: dict[bytes, list[tuple[int, int, int]]] = {}
+        for number, (_, _, words) in enumerate(self.notices):
             needed = math.ceil(threshold * len(words) - 1e-9)
-            for position, word in enumerate(ordered[:len(words) - needed + 1]):
-                self.prefixes.setdefault(word, []).append((position, needed, label, key, words))
+            for position, word in enumerate(sorted(words, key=ranks.__getitem__)[:len(words) - needed + 1]):
+                self.prefixes.setdefault(word, []).append((number, position, needed))
         self.first_words = frozenset(self.prefixes)
 
-    def matches(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
-        """(label, containment) of every notice that the block holds."""
-        first = self.first_words.intersection(block)
-        if not first:
-            return
-        distinct = set(block)
-        for position, needed, label, key, words in {t for w in first for t in self.prefixes[w]}:
-            if len(distinct) < needed or len(words) - position < needed or not key <= distinct:
-                continue
-            if len(words & distinct) >= needed and (share := _closest(block, key, words)) >= needed:
-                yield label, share / len(words)
-
-
-def _closest(block: list[bytes], key: frozenset, words: frozenset) -> int:
-    """Most distinct notice words, all of `key` among them, within a stretch of one and a half notices."""
-    reach, best = max(8, len(words) * 3 // 2), 0
-    places = [i for i, w in enumerate(block) if w in words]
-    held, left = Counter(), 0
-    for i in places:
-        held[block[i]] += 1
-        while i - places[left] >= reach:
-            gone = block[places[left]]
-            held[gone] -= 1
-            if not held[gone]:
-                del held[gone]
-            left += 1
-        if len(held) > best and key <= held.keys():
-            best = len(held)
-    return best
+    def matches(self, block: list[bytes]) -> dict[int, float]:
+        """Containment of every notice of which the block holds at least the threshold, by the notice's number."""
+        if self.first_words.isdisjoint(block):
+            return {}
+        held = sorted(self.ranks.keys() & set(block), key=self.ranks.__getitem__)  # other words are in no notice
+        tried, found = set(), {}
+        for at, word in enumerate(held):
+            for number, position, needed in self.prefixes.get(word, ()):
+                words = self.notices[number][2]
+                if number in tried:
+                    continue
+                tried.add(number)
+                # this is the first word they share, so the others follow it on both sides
+                if min(len(held) - at, len(words) - position) >= needed and (both := len(words.intersection(held))) >= needed:
+                    found[number] = both / len(words)
+        return found
+
+    def labels(self, block: list[bytes]) -> dict[str, float]:
+        """Label and containment of the matching notices, without those that only resemble another one in the block."""
+        found, best = self.matches(block), {}
+        if not found:
+            return best
+        held = {n: self.notices[n][2].intersection(block) for n in found}
+        told = {n for n in found if self.notices[n][1].issubset(block)}
+        for number, share in found.items():
+            own, label = held[number], self.notices[number][0]
+            covered = any(own < held[n] or number not in told and len(own & held[n]) >= self.threshold * len(own) for n in told)
+            if not covered:
+                best[label] = max(share, best.get(label, 0.0))
+        return best
 
 
 def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
@@ -145,9 +151,10 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     joined, found = b" " + b" ".join(words) + b" ", []
     for phrase, label in PHRASES.items():
         wanted = b" " + phrase.encode() + b" "
-        at = joined.find(wanted)
+        at, word, counted = joined.find(wanted), 0, 0
         while at >= 0:
-            found.append((joined.count(b" ", 0, at), label))
+            word, counted = word + joined.count(b" ", counted, at), at
+            found.append((word, label))
             at = joined.find(wanted, at + 1)
     return sorted(found)
 
@@ -163,7 +170,7 @@ def scan_licenses(docs: DataFrame, ranks: dict[bytes, int], threshold: float = 0
             folded = _folded(text)
             words, best = folded.split(), {}
             for block in _blocks(folded):
-                for label, share in index.matches(block):
+                for label, share in index.labels(block).items():
                     best[label] = max(share, best.get(label, 0))
             out["n_words"].append(len(words))
             out["places"].append([{"word": i, "label": label} for i, label in phrase_places(words)])
