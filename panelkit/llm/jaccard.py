@@ -23,7 +23,7 @@ without an id belong to the group of the texts equal to theirs.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -164,6 +164,40 @@ def _cells(prefixes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return shown.join(first, "shingle").select("cell", "digest", "n").distinct()
 
 
+def groups_in_cells(docs: DataFrame, texts: DataFrame, cells: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarray]], percent: int) -> DataFrame:
+    """(digest, component_id) of every row of `texts`, by the exact links between the members of each cell.
+
+    `texts` (digest, doc_id) names one row of `docs` for each set, `cells` (cell, digest, n) has the sets to be compared and
+    their sizes, and `sets_of` turns texts into sorted arrays of hashes. Both tables must be stored.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(filter_of(texts.join(cells, "digest", "left_semi").select(F.xxhash64("doc_id"))))
+
+    def whole(batch: pa.RecordBatch) -> dict:
+        rows = np.flatnonzero(holds(wanted.value, np.asarray(batch.column("id_hash")).view(np.uint64)))
+        sets = [s.tobytes() for s in sets_of(batch.column("text").take(pa.array(rows)))]
+        return {"digest": pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()), "shingles": pa.array(sets, pa.binary())}
+
+    sets = docs.select(F.xxhash64("doc_id").alias("id_hash"), "text").mapInArrow(per_batch(whole, 500), "digest binary, shingles binary")
+    blocks = cells.groupBy("cell").agg(F.ceil(F.sum("n") / CELL_SHINGLES).cast("int").alias("blocks"))
+    own = F.pmod(F.hash("digest"), F.col("blocks"))
+    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
+    dealt = cells.join(blocks, "cell").withColumn("own", own).withColumn("other", F.explode(other)) \
+        .select("cell", "digest", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
+
+    def multiplied(table: pa.Table) -> pa.Table:
+        digests = table.column("digest").to_pylist()
+        links = spanning_links([np.frombuffer(b, np.uint64) for b in table.column("shingles").to_pylist()], percent)
+        return pa.table({"a": pa.array([digests[a] for a, _ in links], pa.binary()), "b": pa.array([digests[b] for _, b in links], pa.binary())})
+
+    links = dealt.join(sets, "digest").groupBy("cell", "row", "column").applyInArrow(multiplied, "a binary, b binary")
+    found = connected_components(links)
+    wanted.destroy()
+    members = stored(found.join(texts, found["node"] == texts["digest"]).select("digest", "component", "doc_id"), "members")
+    least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return texts.join(members.join(least, "component").select("digest", "component_id"), "digest", "left") \
+        .select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
 def similar_groups(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of `docs` (doc_id, text).
 
@@ -191,31 +225,6 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -
     texts = stored(described_docs.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
     cells = stored(_cells(described_docs.where("n > 0"), texts, percent), "cells")
 
-    wanted = share(filter_of(texts.join(cells, "digest", "left_semi").select(F.xxhash64("doc_id"))))
-
-    def whole(batch: pa.RecordBatch) -> dict:
-        rows = np.flatnonzero(holds(wanted.value, np.asarray(batch.column("id_hash")).view(np.uint64)))
-        sets = [s.tobytes() for s in shingle_sets(batch.column("text").take(pa.array(rows)), shingle)]
-        return {"digest": pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()), "shingles": pa.array(sets, pa.binary())}
-
-    sets = docs.select(F.xxhash64("doc_id").alias("id_hash"), "text").mapInArrow(per_batch(whole, 500), "digest binary, shingles binary")
-    blocks = cells.groupBy("cell").agg(F.ceil(F.sum("n") / CELL_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.hash("digest"), F.col("blocks"))
-    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    dealt = cells.join(blocks, "cell").withColumn("own", own).withColumn("other", F.explode(other)) \
-        .select("cell", "digest", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
-
-    def multiplied(table: pa.Table) -> pa.Table:
-        digests = table.column("digest").to_pylist()
-        links = spanning_links([np.frombuffer(b, np.uint64) for b in table.column("shingles").to_pylist()], percent)
-        return pa.table({"a": pa.array([digests[a] for a, _ in links], pa.binary()), "b": pa.array([digests[b] for _, b in links], pa.binary())})
-
-    links = dealt.join(sets, "digest").groupBy("cell", "row", "column").applyInArrow(multiplied, "a binary, b binary")
-    found = connected_components(links)
-    wanted.destroy()
-    members = stored(found.join(texts, found["node"] == texts["digest"]).select("digest", "component", "doc_id"), "members")
-    least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    groups = texts.join(members.join(least, "component").select("digest", "component_id"), "digest", "left") \
-        .select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
+    groups = groups_in_cells(docs, texts, cells, lambda column: shingle_sets(column, shingle), percent)
     return described_docs.join(groups, "digest", "left") \
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -6,12 +6,11 @@ equal places in two fingerprints estimates the Jaccard similarity of the shingle
 sets (standard error below 0.045). Words are separated by white space and
 compared in lower case; texts shorter than a shingle are one shingle.
 
-Near-duplicates are found by bands of the fingerprint joined in Spark. Members
-of a bucket are compared with the bucket's first member, those that differ from
-it with the first of them, and so on, so a large bucket costs rows in proportion
-to its size; the shingle sets of candidate pairs are compared exactly.
+Near-duplicates are found by bands of the fingerprint joined in Spark: texts with an
+equal band meet in a cell, where their shingle sets are compared exactly. A crowded cell is
+dealt into blocks, so no text leaves before it was compared and no task holds a whole crowd.
 
-NULL and empty texts have no shingle and share one fingerprint.
+NULL and empty texts have no shingle; they share one fingerprint and one group.
 """
 
 from __future__ import annotations
@@ -21,10 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.components import connected_components
+from panelkit.llm.jaccard import groups_in_cells
+from panelkit.llm.ngrams import frequent_filter, holds
 from panelkit.llm.store import per_batch, stored, texts_of
 from panelkit.operators.ordering import key_ranges
 
@@ -70,7 +70,12 @@ def shingle_hashes(text: str, size: int = SHINGLE) -> np.ndarray:
 
 def signatures(texts: list[str]) -> np.ndarray:
     """The fingerprints of `texts`, one row of PERMUTATIONS 16-bit values each."""
-    least = np.full((PERMUTATIONS, len(texts)), 0xFFFFFFFF, np.uint32)
+    return _least_values([shingle_hashes(text) for text in texts])
+
+
+def _least_values(hashed: list[np.ndarray]) -> np.ndarray:
+    """The fingerprints of texts given by the hashes of their shingles."""
+    least = np.full((PERMUTATIONS, len(hashed)), 0xFFFFFFFF, np.uint32)
     parts, owners, size = [], [], 0
 
     def close() -> None:
@@ -83,8 +88,8 @@ def signatures(texts: list[str]) -> np.ndarray:
             else:
                 np.minimum.at(least[k], owners, found)
 
-    for i, text in enumerate(texts):
-        hashes = (shingle_hashes(text) >> np.uint64(32)).astype(np.uint32)
+    for i, hashes in enumerate(hashed):
+        hashes = (hashes >> np.uint64(32)).astype(np.uint32)
         for k in range(0, len(hashes), BLOCK):
             parts.append(hashes[k:k + BLOCK])
             owners.append(i)
@@ -102,12 +107,22 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b).mean(axis=1)
 
 
+def _digest(hashes: np.ndarray) -> tuple[bytes, int]:
+    """A digest and the size of a text's shingle set."""
+    distinct = np.unique(hashes)
+    return xxhash.xxh3_128_digest(distinct.tobytes()), len(distinct)
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, fingerprint) of every row; the fingerprint as binary."""
+    """(doc_id, fingerprint, digest, n_shingles) of every row; `digest` names the text's shingle set."""
     def hashed(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch.column("doc_id"), "fingerprint": [row.tobytes() for row in signatures(texts_of(batch.column("text")))]}
+        found = [shingle_hashes(text) for text in texts_of(batch.column("text"))]
+        digests = [_digest(h) for h in found]
+        return {"doc_id": batch.column("doc_id"), "fingerprint": [row.tobytes() for row in _least_values(found)],
+                "digest": [d for d, _ in digests], "n_shingles": [n for _, n in digests]}
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(per_batch(hashed), f"doc_id {kind}, fingerprint binary")
+    return docs.select("doc_id", "text").mapInArrow(
+        per_batch(hashed, 500), f"doc_id {kind}, fingerprint binary, digest binary, n_shingles long")
 
 
 def in_order_with_next(docs: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -139,7 +154,7 @@ def fingerprints_with_edits(docs: DataFrame, edit) -> DataFrame:
 
     `edit(text, next_text)` makes the edited text from a text and the one that follows
     in descending order of doc_id. Returns doc_id, n_chars, edited_sha256,
-    fingerprint, edited_fingerprint (binary), near_edited and near_next.
+    fingerprint, edited_fingerprint (binary), near_edited and near_next, and the text's digest and n_shingles.
     """
     import hashlib
 
@@ -148,14 +163,16 @@ def fingerprints_with_edits(docs: DataFrame, edit) -> DataFrame:
         texts = [r[1] for r in rows]
         own = [i for i, (a, b) in enumerate(zip(rows, rows[1:])) if not a[3] and a[2] == b[2]]
         edited = [edit(texts[i], texts[i + 1]) for i in own]
-        plain, changed = signatures(texts), signatures(edited)
+        hashed = [shingle_hashes(t) for t in texts]
+        plain, changed, sets = _least_values(hashed), signatures(edited), [_digest(hashed[i]) for i in own]
         here, after = plain[own], plain[[i + 1 for i in own]]
         return pa.RecordBatch.from_pydict({
             "doc_id": pa.array([rows[i][0] for i in own], kind_arrow), "n_chars": pa.array([len(texts[i]) for i in own], pa.int64()),
             "edited_sha256": pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited], pa.string()),
             "fingerprint": pa.array([x.tobytes() for x in here], pa.binary()),
             "edited_fingerprint": pa.array([x.tobytes() for x in changed], pa.binary()),
-            "near_edited": likeness(here, changed), "near_next": likeness(here, after)})
+            "near_edited": likeness(here, changed), "near_next": likeness(here, after),
+            "digest": pa.array([d for d, _ in sets], pa.binary()), "n_shingles": pa.array([n for _, n in sets], pa.int64())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -171,66 +188,41 @@ def fingerprints_with_edits(docs: DataFrame, edit) -> DataFrame:
     kind_arrow = pa.int64() if kind == "bigint" else pa.int32()
     return in_order_with_next(docs).select("doc_id", "text", "_range", "_next").mapInArrow(
         run, f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
-             "near_edited double, near_next double")
+             "near_edited double, near_next double, digest binary, n_shingles long")
+
+
+def _buckets(fingerprints: pa.Array) -> np.ndarray:
+    """The bucket of every band, one row per fingerprint."""
+    words = np.frombuffer(b"".join(fingerprints.to_pylist()), "<u8").reshape(len(fingerprints), PERMUTATIONS // BAND)
+    mixed = (words + np.arange(words.shape[1], dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ mixed >> np.uint64(31)
 
 
-def _bucket_links(bucketed: DataFrame, threshold: float) -> DataFrame:
-    """Candidate links (a, b) inside each bucket of (bucket, node, fingerprint), by estimated likeness.
+def near_duplicate_groups(docs: DataFrame, percent: int = 80, prints: DataFrame | None = None) -> DataFrame:
+    """The rows of `prints` with component_id: the least id among the texts reachable over links of
+    Jaccard similarity `percent` hundredths or more, itself included.
 
-    Each round compares all members of a bucket with its first one; the unlike ones stay for the next round.
+    `prints` are the stored fingerprints of `docs`, made here unless given.
     """
-    def compared(batch: pa.RecordBatch) -> dict:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), ">u2").reshape(-1, PERMUTATIONS) for c in ("fingerprint", "first_print"))
-        return {c: batch.column(c) for c in ("bucket", "node", "fingerprint", "first")} | {"alike": likeness(a, b) >= threshold}
-
-    links, left = None, bucketed
-    while True:
-        first = left.groupBy("bucket").agg(F.min(F.struct("node", "fingerprint")).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-        pairs = left.join(first, "bucket").where(F.col("node") != F.col("_first.node")) \
-            .select("bucket", "node", "fingerprint", F.col("_first.node").alias("first"), F.col("_first.fingerprint").alias("first_print"))
-        done = stored(pairs.mapInArrow(per_batch(compared, 10_000), "bucket long, node long, fingerprint binary, first long, alike boolean"),
-                      "bucket-links")
-        found = done.where("alike").select(F.col("first").alias("a"), F.col("node").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        left = done.where("not alike").select("bucket", "node", "fingerprint")
-        if left.isEmpty():
-            return links.distinct()
-
-
-def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, slack: float = 0.15) -> DataFrame:
-    """(doc_id, component_id) of every row: the least id among the texts reachable over links of
-    Jaccard similarity `threshold` or more. `slack` is what the estimate may fall short before a pair is compared exactly."""
-    prints = stored(fingerprints(docs), "minhashes")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null"), "minhash-nodes")
-
-    def bands(batch: pa.RecordBatch) -> dict:
-        words = np.frombuffer(b"".join(batch.column("fingerprint").to_pylist()), "<u8").reshape(batch.num_rows, -1)
-        count = words.shape[1]
-        mixed = (words + np.arange(count, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        return {"bucket": (mixed ^ mixed >> np.uint64(31)).view(np.int64).ravel(), "node": np.repeat(np.asarray(batch.column("node")), count)}
-
-    shared = nodes.mapInArrow(per_batch(bands), "bucket long, node long") \
-        .select("*", F.count("*").over(Window.partitionBy("bucket")).alias("n")).where("n > 1").select("bucket", "node")
-    links = stored(_bucket_links(stored(shared.join(nodes, "node").select("bucket", "node", "fingerprint"), "buckets"), threshold - slack), "candidates")
-    # exact comparison: only texts in a candidate link are read again
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(
-        links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").groupBy("node").agg(F.min("text").alias("text"))
-
-    def sets(batch: pa.RecordBatch) -> dict:
-        return {"node": batch.column("node"), "shingles": [np.unique(shingle_hashes(t)).tobytes() for t in texts_of(batch.column("text"))]}
-
-    def verified(batch: pa.RecordBatch) -> dict:
-        keep = []
-        for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(both >= threshold * (len(x) + len(y) - both))
-        return {"a": batch.column("a"), "b": batch.column("b"), "alike": keep}
-
-    held = texts.mapInArrow(per_batch(sets), "node long, shingles binary")
-    pairs = links.join(held.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a") \
-        .join(held.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    exact = pairs.select("a", "b", "x", "y").mapInArrow(per_batch(verified), "a long, b long, alike boolean").where("alike")
-    found = connected_components(exact.select("a", "b"))
-    grouped = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(grouped, "fingerprint", "left").select("doc_id", "component_id")
+    prints = stored(fingerprints(docs), "minhashes") if prints is None else prints
+    nodes = stored(prints.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("fingerprint").alias("fingerprint"),
+                                                F.first("n_shingles").alias("n")), "minhash-nodes")
+    # a bucket's hash takes the place of about seven bytes of text in the filter's parts
+    size = nodes.count() * PERMUTATIONS // BAND * 7
+    met = docs.sparkSession.sparkContext.broadcast(
+        frequent_filter(nodes.select("fingerprint"), lambda batches: (_buckets(b.column("fingerprint")).ravel() for b in batches), [2], size))
+
+    def entries(batch: pa.RecordBatch) -> dict:
+        buckets = _buckets(batch.column("fingerprint"))
+        shared = holds(met.value, buckets.ravel()).reshape(buckets.shape)
+        at = pa.array(np.nonzero(shared)[0])
+        return {"bucket": buckets[shared].view(np.int64), "digest": batch.column("digest").take(at), "n": batch.column("n").take(at)}
+
+    entered = stored(nodes.mapInArrow(per_batch(entries), "bucket long, digest binary, n long"), "buckets")
+    met.destroy()
+    # one member names the cell of all its buckets, so near copies share a few cells and not one for each band
+    named = entered.groupBy("bucket").agg(F.min("digest").alias("cell"), F.max("digest").alias("last")).where("cell <> last")
+    cells = stored(entered.join(named, "bucket").select("cell", "digest", "n").distinct(), "minhash-cells")
+    groups = groups_in_cells(docs.select("doc_id", "text"), nodes.select("digest", "doc_id"), cells,
+                             lambda column: [np.unique(shingle_hashes(t)) for t in texts_of(column)], percent)
+    return prints.join(groups, "digest")

@@ -87,10 +87,11 @@ def half_replaced(text: str, following: str) -> str:
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """MinHash fingerprint of every document, and how it likens to an edited copy and to the next document."""
-    prints = minhash.fingerprints_with_edits(read_table(spark, base_dir, "documents"), half_replaced)
+    """MinHash fingerprint of every document, how it likens to an edited copy and to the next document, and its near-duplicate group."""
+    docs = read_table(spark, base_dir, "documents")
+    prints = minhash.near_duplicate_groups(docs, prints=stored(minhash.fingerprints_with_edits(docs, half_replaced), "fingerprints"))
     return prints.select("doc_id", "n_chars", "edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"),
-                         F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
+                         F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next", "component_id")
 
 
 def infilled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
