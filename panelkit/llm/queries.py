@@ -124,7 +124,7 @@ def repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
         "key", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
     cut = cut.dropDuplicates(["key"])  # rows with equal id and text have one result
-    whole = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+    whole = docs.select(repeats.text_key().alias("key"), "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
                         F.sha2(F.col("text").cast("binary"), 256).alias("sha256"))
     return whole.join(cut, "key", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),

@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.store import per_batch, stored
@@ -88,7 +88,8 @@ def _anchor_rows(length: int):
                     run = xxhash.xxh3_64_intdigest(data[first:last + length], at - first)
                     for column, value in zip(columns, (key, gram, run - (1 << 63), at, first, last)):
                         column.append(value)
-        return dict(zip(("key", "gram", "run", "at", "first", "last"), (pa.array(c, pa.int64()) for c in columns)))
+        kinds = (pa.binary(), *[pa.int64()] * 5)
+        return {name: pa.array(c, kind) for name, c, kind in zip(("key", "gram", "run", "at", "first", "last"), columns, kinds)}
     return per_batch(scanned, 500)
 
 
@@ -143,7 +144,7 @@ def _repeated_starts(length: int):
                 bits[rows_here, away] = equal_suffixes(suffixes, grams[rows_here])
         found = [i for i in np.flatnonzero(bits.any(axis=1)) if rows[i][5]]
         return pa.RecordBatch.from_pydict({
-            "key": pa.array([rows[i][1] for i in found], pa.int64()), "at": pa.array([rows[i][2] for i in found], pa.int64()),
+            "key": pa.array([rows[i][1] for i in found], pa.binary()), "at": pa.array([rows[i][2] for i in found], pa.int64()),
             "starts": pa.array([np.packbits(bits[i]).tobytes() for i in found], pa.binary())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,13 +175,18 @@ def _covered(size: int, runs: list[dict], length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def text_key() -> Column:
+    """The name of a row of (doc_id, text) in 16 bytes; 64 bits would be shared by different rows of a very large corpus."""
+    return F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.col("text"))))
+
+
 def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """(key, text, removed) of every distinct row of `docs` (doc_id, text) with removed bytes.
 
-    `key` is the hash of doc_id and text; `removed` lists [start, end) byte ranges.
+    `key` is the row's `text_key`; `removed` lists [start, end) byte ranges.
     """
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("data"))
-    rows = keyed.mapInArrow(_anchor_rows(length), "key long, gram long, run long, at long, first long, last long")
+    keyed = docs.select(text_key().alias("key"), F.col("text").cast("binary").alias("data"))
+    rows = keyed.mapInArrow(_anchor_rows(length), "key binary, gram long, run long, at long, first long, last long")
     same = Window.partitionBy("gram", "run")
     shared = stored(
         rows.withColumn("all", F.count("*").over(Window.partitionBy("gram"))).where("all > 1")
@@ -200,14 +206,14 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
                     values = (r["gram"], key, r["at"], r["at"] - r["last"], r["at"] - r["first"], not r["settled"], data[r["first"]:r["last"] + length])
                     for column, value in zip(out.values(), values):
                         column.append(value)
-        kinds = {"open": pa.bool_(), "data": pa.binary()}
+        kinds = {"key": pa.binary(), "open": pa.bool_(), "data": pa.binary()}
         return {k: pa.array(v, kinds.get(k, pa.int64())) for k, v in out.items()}
 
     edges = active.where(F.exists("runs", lambda r: r["sorted"])).mapInArrow(
-        per_batch(runs_to_sort, 500), "gram long, key long, at long, low long, high long, open boolean, data binary")
+        per_batch(runs_to_sort, 500), "gram long, key binary, at long, low long, high long, open boolean, data binary")
     slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = edges.repartition(slots, "gram").sortWithinPartitions("gram") \
-        .mapInArrow(_repeated_starts(length), "key long, at long, starts binary") \
+        .mapInArrow(_repeated_starts(length), "key binary, at long, starts binary") \
         .groupBy("key").agg(F.collect_list(F.struct("at", "starts")).alias("partly"))
 
     def removed(batch: pa.RecordBatch) -> dict:
@@ -221,7 +227,7 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
                 "removed": pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))}
 
     return active.join(found, "key", "left").select("key", "data", "runs", "partly") \
-        .mapInArrow(per_batch(removed, 500), "key long, data binary, removed array<struct<start:long,end:long>>").where("size(removed) > 0")
+        .mapInArrow(per_batch(removed, 500), "key binary, data binary, removed array<struct<start:long,end:long>>").where("size(removed) > 0")
 
 
 def without_passages(passages: DataFrame) -> DataFrame:
@@ -232,4 +238,4 @@ def without_passages(passages: DataFrame) -> DataFrame:
             bounds = [0, *(x for s in spans for x in (s["start"], s["end"])), len(data)]
             kept.append(b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2])))
         return {"key": batch.column("key"), "removed": batch.column("removed"), "kept": pa.array(kept, pa.binary())}
-    return passages.mapInArrow(per_batch(cut), "key long, removed array<struct<start:long,end:long>>, kept binary")
+    return passages.mapInArrow(per_batch(cut), "key binary, removed array<struct<start:long,end:long>>, kept binary")
