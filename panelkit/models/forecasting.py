@@ -18,8 +18,8 @@ HORIZON = 4
 MEDIAN_WINDOWS = (3, 4, 6, 8)
 
 
-def _candidate_forecasts(series: DataFrame, origin: F.Column) -> DataFrame:
-    """Forecasts per commune made at `origin` (the first position forecast) from earlier rows only.
+def candidate_forecasts(series: DataFrame, origin: F.Column, keys: tuple[str, ...] = (K,)) -> DataFrame:
+    """Forecasts per series, named by `keys`, made at `origin` (the first position forecast) from earlier rows only.
 
     Candidates: 'naive' (the last value) and 'median_k' (median of the last k values).
     """
@@ -27,10 +27,10 @@ def _candidate_forecasts(series: DataFrame, origin: F.Column) -> DataFrame:
     aggs = [F.max_by("y", "position").alias("naive")]
     for k in MEDIAN_WINDOWS:
         aggs.append(F.median(F.when(F.col("position") >= origin - k, F.col("y"))).alias(f"median_{k}"))
-    wide = before.groupBy(K).agg(*aggs)
+    wide = before.groupBy(*keys).agg(*aggs)
     names = ["naive"] + [f"median_{k}" for k in MEDIAN_WINDOWS]
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
-    return wide.selectExpr(K, f"stack({len(names)}, {stack}) AS (rule, forecast)")
+    return wide.selectExpr(*keys, f"stack({len(names)}, {stack}) AS (rule, forecast)")
 
 
 def new_case_forecast(spark: SparkSession, base_dir: str, horizon: int = HORIZON) -> DataFrame:
@@ -50,13 +50,13 @@ def new_case_forecast(spark: SparkSession, base_dir: str, horizon: int = HORIZON
     cutoff = n_dates - horizon + 1
     backtest_origin = cutoff - horizon
 
-    back = _candidate_forecasts(series, F.lit(backtest_origin))
+    back = candidate_forecasts(series, F.lit(backtest_origin))
     actual = series.where((F.col("position") >= backtest_origin) & (F.col("position") < cutoff))
     errors = actual.join(back, K).groupBy("rule").agg(F.avg(F.abs(F.col("y") - F.col("forecast"))).alias("mae"))
     best_row = errors.where(F.col("mae").isNotNull()).orderBy("mae", "rule").first()
     best = best_row["rule"] if best_row else "naive"
 
-    chosen = _candidate_forecasts(series, F.lit(cutoff)).where(F.col("rule") == best)
+    chosen = candidate_forecasts(series, F.lit(cutoff)).where(F.col("rule") == best)
     targets = series.where(F.col("position") >= cutoff).select(K, D)
     out = targets.join(chosen, K, "left")
     return out.select(K, D, F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"))
