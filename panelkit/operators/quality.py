@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from panelkit.operators.joins import join_small, pin_small
 from panelkit.spec import ColumnRule
 
 
@@ -84,10 +85,14 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def exact_duplicates(df: DataFrame) -> DataFrame:
     """(duplicate_groups, extra_rows) over whole rows, NULLs equal to NULLs.
 
-    Grouping treats NULLs as equal; the aggregate is partial per task, so a row
+    Rows are counted by a hash first, so that tasks hold one number per row. Only rows whose hash
+    occurs again are compared whole; grouping treats NULLs as equal and is partial per task, so a row
     repeated many times never lands in one task as many rows.
     """
-    groups = df.groupBy(*df.columns).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    row_hash = F.xxhash64(*df.columns).alias("_hash")
+    again = pin_small(df.groupBy(row_hash).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("_hash"))
+    groups = join_small(df.select("*", row_hash), again, "_hash", "left_semi") \
+        .groupBy(*df.columns).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
     return groups.agg(
         F.count("*").cast("bigint").alias("duplicate_groups"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("extra_rows"),
