@@ -100,8 +100,11 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
 
 
 def snapshot_diff(new: DataFrame, old: DataFrame, label: str = "change") -> DataFrame:
-    """Rows added and removed between two versions, as multisets (equal rows cancel one for one)."""
-    added = new.exceptAll(old).withColumn(label, F.lit("added"))
-    removed = old.exceptAll(new).withColumn(label, F.lit("removed"))
-    out = added.unionByName(removed)
-    return out.select(label, *new.columns)
+    """Rows added and removed between two versions, as multisets (equal rows cancel one for one).
+
+    Each version is computed once: its rows count 1 or -1, and what is left of a row's sum is its change.
+    """
+    both = new.withColumn("_n", F.lit(1)).unionByName(old.withColumn("_n", F.lit(-1)))
+    left = both.groupBy(*new.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+    change = F.when(F.col("_n") > 0, "added").otherwise("removed").alias(label)
+    return left.select(change, *new.columns, F.explode(F.sequence(F.lit(1), F.abs("_n")))).select(label, *new.columns)

@@ -1,6 +1,8 @@
 """Reports that stay within bounds on large tables: whole-row comparisons and counts of finished files. All rows are made up for the test."""
 
-from panelkit.operators.quality import exact_duplicates
+from collections import Counter
+
+from panelkit.operators.quality import exact_duplicates, snapshot_diff
 
 ROWS = [(None, "a", 0.0), ("a", None, -0.0), ("a", None, 0.0), (None, "a", 0.0), (None, "a", 1.0), (None, None, float("nan")),
         (None, None, float("nan")), ("b", "c", 2.0)] + [("x", "y", 3.0)] * 50
@@ -17,3 +19,14 @@ def test_exact_duplicates_group_only_rows_that_can_repeat(spark):
     assert tuple(found.first()) == (4, 1 + 1 + 1 + 49)
     assert "LeftSemi" in plan_of(found)
     assert tuple(exact_duplicates(df.limit(0)).first()) == (0, 0)
+
+
+def test_snapshot_diff_computes_each_version_once(spark):
+    old, new = spark.createDataFrame(ROWS[:6] + ROWS[-3:], SCHEMA), spark.createDataFrame(ROWS[2:], SCHEMA)
+    got = snapshot_diff(new, old)
+    key = lambda r: (r[0], r[1], str(abs(r[2])))
+    a, b = Counter(map(key, ROWS[2:])), Counter(map(key, ROWS[:6] + ROWS[-3:]))
+    want = Counter({("added", *k): n for k, n in (a - b).items()}) + Counter({("removed", *k): n for k, n in (b - a).items()})
+    assert Counter((r["change"], *key(r[1:])) for r in got.collect()) == want
+    assert plan_of(got).count("LogicalRDD") + plan_of(got).count("LocalRelation") == 2
+    assert snapshot_diff(new, new).count() == 0
