@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit import spec
 from panelkit.functions.parsing import parse_code, to_measure
-from panelkit.operators.joins import pin_small
+from panelkit.operators.joins import join_small, pin_small
 from panelkit.operators.ordering import rank_within
 from panelkit.functions.rates import per_100k as _rate, ratio as _ratio
 from panelkit.plans.panel import build_calendar, build_panel, current_values, panel_sources
@@ -285,9 +285,12 @@ def centre_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_dose_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The first day each commune gave each dose kind, and the doses given that day."""
-    daily = _counted_doses(spark, base_dir).groupBy(K, "dosis", D).agg(
-        F.sum("cantidad").alias("_doses"), F.max(F.col("cantidad") > 0).alias("_positive"))
-    first = daily.where(F.col("_positive")).groupBy(K, "dosis").agg(F.min(F.struct(D, "_doses")).alias("_first"))
-    return first.select(K, "dosis", F.col(f"_first.{D}").alias("first_day"),
-                        F.col("_first._doses").cast(M).alias("first_doses"))
+    """The first day each commune gave each dose kind, and the doses given that day.
+
+    The days are found first, so tasks hold a row per commune and kind, not one for each of their days.
+    """
+    doses = _counted_doses(spark, base_dir).select(K, "dosis", D, "cantidad")
+    first = pin_small(doses.where(F.col("cantidad") > 0).groupBy(F.col(K).alias("_k"), F.col("dosis").alias("_kind"))
+                      .agg(F.min(D).alias("first_day")))
+    that_day = (F.col(K) == F.col("_k")) & F.col("dosis").eqNullSafe(F.col("_kind")) & (F.col(D) == F.col("first_day"))
+    return join_small(doses, first, that_day).groupBy(K, "dosis", "first_day").agg(F.sum("cantidad").cast(M).alias("first_doses"))

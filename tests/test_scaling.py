@@ -3,6 +3,7 @@
 from collections import Counter
 
 from panelkit.operators.quality import exact_duplicates, snapshot_diff
+from panelkit.plans import analytics
 
 ROWS = [(None, "a", 0.0), ("a", None, -0.0), ("a", None, 0.0), (None, "a", 0.0), (None, "a", 1.0), (None, None, float("nan")),
         (None, None, float("nan")), ("b", "c", 2.0)] + [("x", "y", 3.0)] * 50
@@ -30,3 +31,13 @@ def test_snapshot_diff_computes_each_version_once(spark):
     assert Counter((r["change"], *key(r[1:])) for r in got.collect()) == want
     assert plan_of(got).count("LogicalRDD") + plan_of(got).count("LocalRelation") == 2
     assert snapshot_diff(new, new).count() == 0
+
+
+def test_first_dose_days_are_found_before_doses_are_summed(spark, tmp_path):
+    rows = [("7", "2021-03-02", None, 2.0), ("7.0", "02-03-2021", None, -0.5), ("7", "2021-03-01", None, 0.0), ("7", "2021-03-05", None, 9.0), ("8", "2021-03-01", "b", 1.0)]
+    spark.createDataFrame([("r", 1, "c", 1.0, 1, None, *row) for row in rows],
+                          "region string, codigo_region int, comuna string, poblacion double, centro_id long, loaded_at timestamp, "
+                          "codigo_comuna string, fecha string, dosis string, cantidad double").write.parquet(f"{tmp_path}/vaccinations.parquet")
+    found = analytics.first_dose_dates(spark, str(tmp_path))
+    assert sorted((r[0], r[1], str(r[2]), float(r[3])) for r in found.collect()) == [(7, None, "2021-03-02", 1.5), (8, "b", "2021-03-01", 1.0)]
+    assert "InMemoryRelation" in plan_of(found)
