@@ -23,7 +23,7 @@ from panelkit.plans.panel import build_panel, panel_sources
 from panelkit.session import work_dir
 from panelkit.sinks import exports
 from panelkit.sinks.digests import changed_rows, write_with_digests
-from panelkit.sinks.single_file import file_sha256, join_parts
+from panelkit.sinks.single_file import csv_records, file_sha256, join_parts
 from panelkit.sinks.tables import merge_by_key, merge_latest_revisions
 from panelkit.sinks.versions import VersionStore
 from panelkit.sources.feeds import kept_rows
@@ -167,7 +167,7 @@ def write_release_files(published: DataFrame, folder: str) -> DataFrame:
     parts = work_dir(spark, "release-parts")
     write_exports(published, parts)
     sizes = {f"panel.{kind}": join_parts(spark, f"{parts}/{kind}", f"{folder}/panel.{kind}") for kind in ("csv", "json", "sql")}
-    rows = {"panel.csv": exports.read_csv(spark, f"{folder}/panel.csv", spec.PANEL_SCHEMA).count(),
+    rows = {"panel.csv": csv_records(spark, f"{folder}/panel.csv") - 1,  # without the header
             "panel.json": exports.read_json_array(spark, f"{folder}/panel.json", spec.PANEL_SCHEMA).count(),
             "panel.sql": exports.inserted_rows(spark, f"{folder}/panel.sql")}
     files = spark.createDataFrame([(name, rows[name], size) for name, size in sizes.items()], "file string, n_rows bigint, bytes bigint")

@@ -13,11 +13,13 @@ import os
 from collections.abc import Iterator
 from urllib.parse import unquote, urlparse
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK = 1 << 20
+PART = 64 << 20
 
 
 def mounted(path: str) -> str:
@@ -53,6 +55,32 @@ def join_parts(spark: SparkSession, folder: str, target: str) -> int:
     return size
 
 
+def csv_records(spark: SparkSession, path: str) -> int:
+    """How many records a CSV file has, its header included: the line breaks outside quotes.
+
+    Each task reads PART bytes. Whether a part begins within quotes depends on the quotes before it, so both
+    cases are counted, and the quotes of all parts then tell which one holds.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.column("id").to_pylist():
+                breaks, quotes, left = [0, 0], 0, PART
+                with open(mounted(path), "rb") as file:
+                    file.seek(part * PART)
+                    while left and (block := np.frombuffer(file.read(min(BLOCK, left)), np.uint8)).size:
+                        within = (np.cumsum(block == ord('"')) + quotes) % 2
+                        found = np.bincount(within[block == ord("\n")], minlength=2)
+                        breaks = [breaks[0] + int(found[0]), breaks[1] + int(found[1])]
+                        quotes, left = int(within[-1]), left - block.size
+                yield pa.RecordBatch.from_pydict({"part": [part], "outside": breaks[:1], "inside": breaks[1:], "quotes": [quotes]})
+
+    parts = -(-os.path.getsize(mounted(path)) // PART)
+    counts = spark.range(0, parts, 1, max(parts, 1)).mapInArrow(count, "part long, outside long, inside long, quotes long")
+    before = F.coalesce(F.sum("quotes").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))  # one row per part
+    records = counts.select(F.when(before % 2 == 0, F.col("outside")).otherwise(F.col("inside")).alias("n"))
+    return records.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
 def file_sha256(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(file, sha256) of each path, by name. A checksum follows the file from begin to end, so each file is read by one task."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
 from panelkit.operators.quality import exact_duplicates, snapshot_diff
 from panelkit.plans import analytics
+from panelkit.sinks import single_file
 
 ROWS = [(None, "a", 0.0), ("a", None, -0.0), ("a", None, 0.0), (None, "a", 0.0), (None, "a", 1.0), (None, None, float("nan")),
         (None, None, float("nan")), ("b", "c", 2.0)] + [("x", "y", 3.0)] * 50
@@ -33,6 +36,16 @@ def test_snapshot_diff_computes_each_version_once(spark):
     assert snapshot_diff(new, new).count() == 0
 
 
+@pytest.mark.parametrize("part", [1, 7, 64, 1 << 20])
+def test_csv_records_with_line_breaks_in_fields(spark, tmp_path, monkeypatch, part):
+    monkeypatch.setattr(single_file, "PART", part)
+    monkeypatch.setattr(single_file, "BLOCK", 5)
+    path = str(tmp_path / "rows.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write(',name\n0,"two\nlines ""quoted\n"""\n1,plain\n2,"\n\n"\n')
+    assert single_file.csv_records(spark, path) == 4
+
+
 def test_first_dose_days_are_found_before_doses_are_summed(spark, tmp_path):
     rows = [("7", "2021-03-02", None, 2.0), ("7.0", "02-03-2021", None, -0.5), ("7", "2021-03-01", None, 0.0), ("7", "2021-03-05", None, 9.0), ("8", "2021-03-01", "b", 1.0)]
     spark.createDataFrame([("r", 1, "c", 1.0, 1, None, *row) for row in rows],
