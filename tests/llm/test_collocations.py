@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from panelkit.llm import collocations
+from panelkit.llm.ngrams import FILTER_BITS, HashFilter
 
 
 def expected(rows, min_count, top):
@@ -44,3 +47,21 @@ def test_equals_direct_counting(spark):
 
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_counts_of_longer_phrases_are_sent_as_keys():
+    """However many phrases are frequent, a phrase of several words takes 21 bytes of its block; only single words are spelled out."""
+    words = b"in new york city \xff in new york city".split()
+    everything = HashFilter(np.full(1 << FILTER_BITS - 3, 255, np.uint8))
+    batch = collocations.counted_runs("en", words, 4, everything, 3)
+    entries = sum(len(b) for b in batch.column("sizes").to_pylist())
+    assert entries == 1 + 4 + 3 + 2 + 1
+    assert sum(len(b) for c in ("sizes", "starts", "ends", "counts") for b in batch.column(c).to_pylist()) == 21 * entries
+    assert sorted(w for b in batch.column("spelled").to_pylist() for w in b.split(b"\xff") if w) == [b"city", b"in", b"new", b"york"]
+
+
+def test_words_that_name_another_language(spark):
+    rows = [("de", "berg en tal"), ("en", "hill de vale")] * 9
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = collocations.collocations(docs, min_count=8).collect()
+    assert sorted(map(tuple, got)) == sorted(expected(rows, 8, 2000))
