@@ -2,11 +2,15 @@
 
 The state holds what the panel needs and nothing more:
 
-* cases: the current version of every (feed, commune, date) of the three case
-  feeds (latest release wins, ties to the largest value), and
-* doses: the counted doses summed per (commune, day, dose kind).
+* cases: the versions of every (feed, commune, date) of the three case feeds, and
+* doses: the counted doses per (commune, day, dose kind).
 
-A batch rewrites only the months it touches. In the result those are the months
+A batch adds its rows to the months that they belong to, without reading what is
+stored there. A month with MOST_PARTS such parts is merged into one, with the current
+version of each case row (latest release wins, ties to the largest value) and one
+sum per day and dose kind, so repeated releases do not pile up.
+
+Of the result, a batch rewrites only the months it can change: the months
 of the report dates whose values can change: for every day in the batch, the
 first report date from that day on and the one after it, which takes its new
 cases and its dose period from the one before. Files of all other months stay
@@ -40,6 +44,7 @@ K, D = spec.KEY, spec.DATE
 CASE_FEEDS = {f.table: f for f in spec.CASE_FEEDS}
 CASES_SCHEMA = f"feed string, {K} bigint, {D} date, value {spec.MEASURE_TYPE}, {spec.LOADED_AT} timestamp"
 DOSES_SCHEMA = f"{K} bigint, {D} date, dosis string, value {spec.MEASURE_TYPE}"
+MOST_PARTS = 8
 
 
 def month_of(day: dt.date) -> str:
@@ -51,8 +56,16 @@ def changed_reports(reports: list[dt.date], days: set[dt.date]) -> set[dt.date]:
     return {r for d in days for k in (bisect_left(reports, d), bisect_right(reports, d)) for r in reports[k:k + 1]}
 
 
+def current_cases(cases: DataFrame) -> DataFrame:
+    return latest_per_key(cases, ["feed", K, D], "value")
+
+
+def daily_doses(doses: DataFrame) -> DataFrame:
+    return doses.groupBy(K, D, "dosis").agg(F.sum("value").cast(spec.MEASURE_TYPE).alias("value"))
+
+
 def sources_from_state(dim: DataFrame, cases: DataFrame, doses: DataFrame) -> PanelSources:
-    """PanelSources whose fact rows are the state's current values and daily dose sums."""
+    """PanelSources whose fact rows are the state's case versions and doses."""
     def feed_rows(feed: spec.FactFeed) -> DataFrame:
         return cases.where(F.col("feed") == feed.table).select(
             K, D, F.col("value").alias(feed.measure), spec.LOADED_AT)
@@ -77,57 +90,66 @@ class PanelState:
         return int(row["label"]) if row else None
 
     def _manifest(self) -> dict:
-        """The last commit's info: release bound, report dates, and per table the folder of every month."""
+        """The last commit's info: release bound, report dates, and per table the folders of every month."""
         row = self.store.latest_commit()
         return json.loads(row["info"]) if row else {"info": None, "reports": [], "cases": {}, "doses": {}, "result": {}}
 
+    def _read(self, folders: dict[str, list[str]], months: set[str], schema) -> DataFrame:
+        """The rows stored for `months`."""
+        paths = [path for month in sorted(months & folders.keys()) for path in folders[month]]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def last_info(self) -> str | None:
         """The info recorded with the last commit (for example a release watermark)."""
         return self._manifest()["info"] or None
 
-    def _months(self, table: str, months: set[str] | None = None, schema: str | None = None) -> DataFrame | None:
-        """The stored rows of `table`, of all months or the given ones."""
-        paths = [path for month, path in self._manifest()[table].items() if months is None or month in months]
-        if paths:
-            return self.spark.read.parquet(*paths)
-        return self.spark.createDataFrame([], schema) if schema else None
-
     def result(self) -> DataFrame | None:
         """The result as of the last committed batch."""
-        rows = self._months("result")
-        return self.updates() if rows is None else rows  # no report yet: an empty table
+        paths = [path for parts in self._manifest()["result"].values() for path in parts]
+        return self.spark.read.parquet(*paths) if paths else self.updates()  # no report yet: an empty table
 
     def updates(self) -> DataFrame | None:
         """Rows that changed in the last committed batch."""
         path = self.store.latest_path()
         return None if path is None else self.spark.read.parquet(f"{path}/updates")
 
-    def _write(self, df: DataFrame, path: str, table: str, months: set[str], manifest: dict) -> None:
-        """Write `df` by month of its date and point the manifest's months to the new folders."""
+    def _write(self, df: DataFrame, path: str, table: str) -> None:
         df.withColumn("month", F.date_format(D, "yyyy-MM")).write.partitionBy("month").parquet(f"{path}/{table}")
-        manifest[table] = manifest[table] | {m: f"{path}/{table}/month={m}" for m in months}
+
+    def _add(self, rows: DataFrame, path: str, table: str, months: set[str], manifest: dict,
+             merged: Callable[[DataFrame], DataFrame]) -> None:
+        """Store `rows` as a further part of their `months`; months that have MOST_PARTS become one part."""
+        folders = manifest[table]
+        full = {m for m in months if len(folders.get(m, [])) >= MOST_PARTS}
+        if full:
+            in_full = F.date_format(D, "yyyy-MM").isin(sorted(full))
+            rows = merged(self._read(folders, full, rows.schema).unionByName(rows.where(in_full))).unionByName(rows.where(~in_full))
+        self._write(rows, path, table)
+        manifest[table] = folders | {m: [*([] if m in full else folders.get(m, [])), f"{path}/{table}/month={m}"] for m in months}
 
     def apply(self, observations: DataFrame, batch_id: int, info: str = "") -> bool:
-        """Merge one batch of observations (long format) and commit; False when already applied."""
+        """Merge one batch of observations (long format) and commit; False when already applied.
+
+        The batch is read and typed once: its rows are written as received, and every further step reads them there.
+        """
         last = self.last_batch()
         if last is not None and batch_id <= last:
             return False
-        obs = observations.where(F.col(K).isNotNull() & F.col(D).isNotNull())
+        version, path = self.store.new_version_path()
+        obs = observations.where(F.col(K).isNotNull() & F.col(D).isNotNull()).select("feed", K, D, "measure", "value", spec.LOADED_AT)
+        obs.write.parquet(f"{path}/received")
+        obs = self.spark.read.schema(obs.schema).parquet(f"{path}/received")
         # one row per feed and day, however many rows a batch has
         touched = {(r["feed"], r[D]) for r in obs.select("feed", D).distinct().collect()}
-        version, path = self.store.new_version_path()
         old, manifest = self._manifest(), self._manifest() | {"info": info}
         case_months = {month_of(d) for feed, d in touched if feed in CASE_FEEDS}
         dose_months = {month_of(d) for feed, d in touched if feed not in CASE_FEEDS}
         if case_months:
-            cases = self._months("cases", case_months, CASES_SCHEMA).unionByName(
-                obs.where(F.col("feed").isin(*CASE_FEEDS)).select("feed", K, D, "value", spec.LOADED_AT))
-            self._write(latest_per_key(cases, ["feed", K, D], "value"), path, "cases", case_months, manifest)
+            cases = obs.where(F.col("feed").isin(*CASE_FEEDS)).select("feed", K, D, "value", spec.LOADED_AT)
+            self._add(cases, path, "cases", case_months, manifest, current_cases)
         if dose_months:
-            doses = self._months("doses", dose_months, DOSES_SCHEMA).unionByName(
-                obs.where(F.col("feed") == spec.VACCINATIONS.table).select(K, D, F.col("measure").alias("dosis"), "value"))
-            self._write(doses.groupBy(K, D, "dosis").agg(F.sum("value").cast(spec.MEASURE_TYPE).alias("value")),
-                        path, "doses", dose_months, manifest)
+            doses = obs.where(F.col("feed") == spec.VACCINATIONS.table).select(K, D, F.col("measure").alias("dosis"), "value")
+            self._add(doses, path, "doses", dose_months, manifest, daily_doses)
         reports = sorted({*map(dt.date.fromisoformat, old["reports"]), *(d for feed, d in touched if feed == spec.CONFIRMED.table)})
         manifest["reports"] = [d.isoformat() for d in reports]
         months = set() if self.dim.isEmpty() else {month_of(d) for d in changed_reports(reports, {d for _, d in touched})}
@@ -143,26 +165,27 @@ class PanelState:
         first_days = [reports[max(k - 1, 0)] for k in wanted]
         spans = {month_of(a + dt.timedelta(n)) for a, k in zip(first_days, wanted) for n in range((reports[k] - a).days + 1)}
 
-        def stored(table: str, schema: str) -> DataFrame:
-            paths = [p for m, p in manifest[table].items() if m in spans | months]
-            return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
         every = self.spark.createDataFrame([(d,) for d in reports], f"{D} date")
         periods = report_periods(report_calendar(every))
         dates = every.where(F.col(D).isin([reports[k] for k in needed]))
         in_months = F.date_format(D, "yyyy-MM").isin(sorted(months))
         calendar = Calendar(pin_small(report_calendar(dates)), pin_small(periods),
                             pin_small(day_to_report_map(periods.where(in_months))))
-        sources = sources_from_state(self.dim, stored("cases", CASES_SCHEMA), stored("doses", DOSES_SCHEMA))
+        sources = sources_from_state(self.dim, self._read(manifest["cases"], spans | months, CASES_SCHEMA),
+                                     self._read(manifest["doses"], spans | months, DOSES_SCHEMA))
         result = self.compute(sources, calendar).where(in_months)
         if not months:
             result.write.parquet(f"{path}/updates")
             return 0
-        self._write(result, path, "result", months, manifest)
-        written = self.spark.read.schema(result.schema).parquet(*[manifest["result"][m] for m in sorted(months)])
-        before = [p for m, p in old["result"].items() if m in months]
-        changed = written.exceptAll(self.spark.read.schema(result.schema).parquet(*before)) if before else written
+        self._write(result, path, "result")
+        manifest["result"] = old["result"] | {m: [f"{path}/result/month={m}"] for m in months}
+        # all rows of a new month are new; only months that had rows are compared with them
+        known = months & old["result"].keys()
+        changed = self._read(manifest["result"], months - known, result.schema)
+        if known:
+            changed = changed.unionByName(self._read(manifest["result"], known, result.schema)
+                                          .exceptAll(self._read(old["result"], known, result.schema)))
         changed.write.parquet(f"{path}/updates")
         for small in (calendar.dates, calendar.periods, calendar.day_map):
             small.df.unpersist()
-        return written.count()
+        return self._read(manifest["result"], months, result.schema).count()

@@ -3,13 +3,14 @@
 import datetime as dt
 import glob
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from panelkit.plans import core, incremental
 from panelkit.plans.panel import build_panel
 from panelkit.sources.feeds import load_doses
-from panelkit.streaming import jobs
+from panelkit.streaming import jobs, state as panel_state
 from panelkit.streaming.changelog import KeyedChangeLog
 from panelkit.streaming.state import PanelState, changed_reports, sources_from_state
 from panelkit.streaming.state import CASES_SCHEMA, DOSES_SCHEMA
@@ -72,6 +73,34 @@ def test_batches_rewrite_only_their_months(spark, tmp_path):
     assert written[4]["result"] == ["2020-12", "2021-01"]
 
 
+def test_batches_add_parts_and_merge_them_at_the_limit(spark, tmp_path, monkeypatch):
+    """A batch leaves the stored rows of its months unread; a month with many parts becomes one, without old versions."""
+    monkeypatch.setattr(panel_state, "MOST_PARTS", 2)
+    state = PanelState(spark, str(tmp_path), dimension(spark), lambda src, cal: build_panel(src, cal=cal))
+    parts, stored = [], []
+    for n in range(3):
+        state.apply(observations(spark, [("confirmed_cases", 1, "2021-01-04", "casos_confirmados", 5 + n, f"2021-06-0{n + 1}"),
+                                         ("vaccinations", 1, "2021-01-04", "primera_dosis", 1, "2021-06-01")]), n)
+        manifest = state._manifest()
+        parts.append([len(manifest[t]["2021-01"]) for t in ("cases", "doses")])
+        stored.append([spark.read.parquet(*manifest[t]["2021-01"]).count() for t in ("cases", "doses")])
+        assert [r["casos_confirmados"] for r in state.updates().collect()].count(5 + n) == 1
+    assert parts == [[1, 1], [2, 2], [1, 1]] and stored == [[1, 1], [2, 2], [1, 1]]
+    assert spark.read.parquet(*manifest["doses"]["2021-01"]).first()["value"] == 3
+
+
+def test_feeds_that_landed_together_are_one_batch(spark, tmp_path, odd_dir):
+    tables, seen = ("confirmed_cases", "vaccinations"), []
+    raw = {t: spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in tables}
+    state = SimpleNamespace(apply=lambda batch, n: seen.append((n, sorted(r[0] for r in batch.select("feed").distinct().collect()))))
+    for n in range(2):
+        for t in tables:
+            raw[t].write.mode("append").parquet(f"{tmp_path}/{t}")
+        streams = {t: jobs.read_landing(spark, f"{tmp_path}/{t}", raw[t].schema) for t in tables}
+        jobs.start_state_stream(jobs.observation_stream(streams), state, f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
+    assert seen == [(0, sorted(tables)), (1, sorted(tables))]
+
+
 def test_run_stopped_before_its_commit(spark, tmp_path):
     state = PanelState(spark, str(tmp_path), dimension(spark), lambda src, cal: build_panel(src, cal=cal))
     state.apply(observations(spark, BATCHES[0]), 0)
