@@ -129,6 +129,12 @@ def test_refresh_by_release_equals_the_panel(spark, odd_dir):
     assert normalised(map(tuple, got.collect())) == normalised(map(tuple, want.collect()))
 
 
+def test_a_run_keeps_no_batch_in_memory(spark, tmp_path, odd_dir):
+    job = incremental.IncrementalPanel(spark, odd_dir, str(tmp_path))
+    job.state = SimpleNamespace(last_batch=lambda: None, last_info=lambda: None, apply=lambda obs, n, info: not obs.is_cached)
+    assert job.run("2030-01-01")
+
+
 def test_change_log_reads_snapshot_and_later_changes(spark, tmp_path):
     log = KeyedChangeLog(spark, str(tmp_path), ["k"], compact_every=3)
     assert log.current() is None
