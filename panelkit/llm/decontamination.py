@@ -52,14 +52,26 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "surrogatepass").translate(_SEPARATED).split()
 
 
-def common_subsequence(item: list[bytes], text: list[bytes]) -> int:
-    """Length of the longest common subsequence, with one bit per word of `item`."""
-    masks: dict[bytes, int] = {}
+def word_places(item: list[bytes]) -> dict[bytes, int]:
+    """The places of each word of `item`, one bit per place."""
+    places: dict[bytes, int] = {}
     for i, w in enumerate(item):
-        masks[w] = masks.get(w, 0) | 1 << i
+        places[w] = places.get(w, 0) | 1 << i
+    return places
+
+
+def common_subsequence(item: list[bytes], text: list[bytes], places: dict[bytes, int] | None = None, least: float = 0) -> int:
+    """Length of the longest common subsequence, with one bit per word of `item`; 0 if it is certainly below `least`.
+
+    `places` are the item's `word_places`, for callers that compare it with many texts.
+    """
+    hits = [*filter(None, map((places or word_places(item)).get, text))]
+    # no subsequence is longer than the item's places whose word occurs; different words have different bits
+    if len(hits) < least or sum(set(hits)).bit_count() < least:
+        return 0
     everything = (1 << len(item)) - 1
     state = everything
-    for mask in filter(None, map(masks.get, text)):
+    for mask in hits:
         hit = state & mask
         state = (state + hit | state - hit) & everything
     return len(item) - state.bit_count()
@@ -318,6 +330,8 @@ def _leaks(index: LatentIndex, texts: list[list[bytes]], min_cosine: float, min_
     """(text number, item number) -> (overlap, cosine, first word) of every item that a text holds."""
     best: dict[tuple[int, int], tuple[float, float, int]] = {}
     numbered = _Numbered.of(index, texts)
+    places: dict[int, dict[bytes, int]] = {}
+    least = min(min_overlap, min_paraphrase)
     for group in index.passages:
         tried = set()
         for text, start, item, cosine in _candidates(group, numbered, min_cosine):
@@ -326,7 +340,10 @@ def _leaks(index: LatentIndex, texts: list[list[bytes]], min_cosine: float, min_
             tried.add((text, item, start))
             words = index.items[item][1]
             region = texts[text][max(0, start - len(words)):start + group.window + len(words)]
-            overlap = common_subsequence(words, region) / len(words)
+            if item not in places:
+                places[item] = word_places(words)
+            # a word less than the share, so that rounding never decides
+            overlap = common_subsequence(words, region, places[item], least * len(words) - 1) / len(words)
             if overlap >= min_overlap or overlap >= min_paraphrase and _holds(region, words[-ANSWER_WORDS:]):
                 best[text, item] = max((overlap, cosine, start), best.get((text, item), (0.0, 0.0, 0)))
     for text, start, item in _copies(index, numbered, texts):
