incremental_panel_refresh: read the feeds once for all runs that are due

Symptom: filling the stored panel from its release history scanned all four feeds again for every run, so the cost grew with the runs times the rows.
Evidence: over feeds of 806,380 rows, 10,819,151 rows were read; 7.3 million of them were the same feed rows, scanned by eight runs that each kept only their own.
Fix: runs that are due together read and type the feeds once and store the rows by the run they belong to; each run still applies its own rows and commits its own watermark.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2400 -> 1695 s, shuffle 2.76 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 2.96 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 470 -> 772 MB; at 6 GB of input CPU 9281 -> 8003 s, shuffle 18.05 -> 18.04 GB, spill 0.07 -> 0.00 GB, read 46.44 -> 17.29 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 1107 -> 1040 MB; with hot keys, at 1 GB of input CPU 2309 -> 1875 s, shuffle 2.74 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 2.97 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 470 -> 772 MB.

@@ -7,6 +7,9 @@ panel that they can change and commits the new version together with the run tim
 as the new watermark, last. A run stopped before its commit leaves the previous watermark
 in force, so the next run reads the same rows again: nothing is lost and
 nothing is counted twice.
+
+Several runs that are due together (a backlog, or a table filled from its release
+history) read and type the feeds once: the rows are stored by the run they belong to.
 """
 
 from __future__ import annotations
@@ -35,14 +38,40 @@ class IncrementalPanel:
     def watermark(self) -> str | None:
         return self.state.last_info()
 
-    def run(self, run_time: str) -> bool:
-        """Apply the rows released in (watermark, run_time]; False when there was nothing new to commit."""
+    def run(self, run_time: str, stored: DataFrame | None = None) -> bool:
+        """Apply the rows released in (watermark, run_time]; False when there was nothing new to commit.
+
+        `stored` holds these rows as observations when they were read and stored before.
+        """
         last = self.state.last_batch()
         wm = self.watermark()
         if wm is not None and str(run_time) <= wm:
             return False
+        batch_id = 0 if last is None else last + 1
+        if stored is not None:
+            return self.state.apply(stored, batch_id, info=str(run_time), stored=True)
         obs = observations_from_sources(panel_sources(self.spark, self.base_dir, after=wm, until=run_time))
-        return self.state.apply(obs, 0 if last is None else last + 1, info=str(run_time))
+        return self.state.apply(obs, batch_id, info=str(run_time))
+
+    def catch_up(self, run_times: list[str]) -> None:
+        """Run for every time after the watermark, oldest first, each with its own rows and commit.
+
+        The feeds are scanned once for all runs, not once for each. Stopped midway, the next call goes on
+        from the last committed run.
+        """
+        wm = self.watermark()
+        due = sorted({str(t) for t in run_times if wm is None or str(t) > wm})
+        if not due:
+            return
+        obs = observations_from_sources(panel_sources(self.spark, self.base_dir, after=wm, until=due[-1]))
+        # a row belongs to the first run at or after its release: the number of runs before it
+        earlier = F.array(*[F.lit(t).cast("timestamp") for t in due[:-1]]).cast("array<timestamp>")
+        obs = obs.withColumn("run", F.size(F.filter(earlier, lambda t: t < F.col(spec.LOADED_AT))))
+        folder = work_dir(self.spark, "released")
+        obs.write.partitionBy("run").parquet(folder)
+        released = self.spark.read.schema(obs.schema).parquet(folder)
+        for n, run_time in enumerate(due):
+            self.run(run_time, released.where(F.col("run") == n).drop("run"))
 
     def panel(self) -> DataFrame | None:
         """The stored panel as of the last committed run."""
@@ -69,6 +98,5 @@ def release_schedule(spark: SparkSession, base_dir: str, every_days: int = 120)
 def incremental_panel_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh a new stored panel run by run over the release history; the final stored panel."""
     job = IncrementalPanel(spark, base_dir, work_dir(spark, "incremental"))
-    for run_time in release_schedule(spark, base_dir):
-        job.run(run_time)
+    job.catch_up(release_schedule(spark, base_dir))
     return job.panel().select(*spec.PANEL_COLUMNS)

@@ -127,18 +127,20 @@ class PanelState:
         self._write(rows, path, table)
         manifest[table] = folders | {m: [*([] if m in full else folders.get(m, [])), f"{path}/{table}/month={m}"] for m in months}
 
-    def apply(self, observations: DataFrame, batch_id: int, info: str = "") -> bool:
+    def apply(self, observations: DataFrame, batch_id: int, info: str = "", stored: bool = False) -> bool:
         """Merge one batch of observations (long format) and commit; False when already applied.
 
         The batch is read and typed once: its rows are written as received, and every further step reads them there.
+        With `stored` they are typed and written already, and are read where they are.
         """
         last = self.last_batch()
         if last is not None and batch_id <= last:
             return False
         version, path = self.store.new_version_path()
         obs = observations.where(F.col(K).isNotNull() & F.col(D).isNotNull()).select("feed", K, D, "measure", "value", spec.LOADED_AT)
-        obs.write.parquet(f"{path}/received")
-        obs = self.spark.read.schema(obs.schema).parquet(f"{path}/received")
+        if not stored:
+            obs.write.parquet(f"{path}/received")
+            obs = self.spark.read.schema(obs.schema).parquet(f"{path}/received")
         # one row per feed and day, however many rows a batch has
         touched = {(r["feed"], r[D]) for r in obs.select("feed", D).distinct().collect()}
         old, manifest = self._manifest(), self._manifest() | {"info": info}

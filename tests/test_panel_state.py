@@ -1,11 +1,13 @@
 """The panel kept up to date month by month, and the compacted change log. All rows are made up for the test."""
 
+import contextlib
 import datetime as dt
 import glob
 import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit.plans import core, incremental
 from panelkit.plans.panel import build_panel
@@ -129,6 +131,45 @@ def test_refresh_by_release_equals_the_panel(spark, odd_dir):
     assert normalised(map(tuple, got.collect())) == normalised(map(tuple, want.collect()))
 
 
+def test_runs_due_together_read_the_feeds_once(spark, tmp_path, odd_dir, monkeypatch):
+    """Each run gets the rows that it would read alone, also after a stop; repeated rows stay, rows without a release time do not count."""
+    for table in ("communes", "confirmed_cases", "active_cases", "fatal_cases", "vaccinations"):
+        rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        if table != "communes":
+            unreleased = rows.limit(5).withColumn("loaded_at", F.lit(None).cast(rows.schema["loaded_at"].dataType))
+            rows = rows.unionByName(rows.limit(5)).unionByName(unreleased)
+        rows.write.parquet(f"{tmp_path}/in/{table}.parquet")
+    base = f"{tmp_path}/in"
+    times = incremental.release_schedule(spark, base, every_days=300)
+    times.insert(1, str(spark.read.parquet(f"{base}/confirmed_cases.parquet").agg({"loaded_at": "max"}).first()[0])[:10])
+    times.append("2100-01-01")  # nothing is released after the last feed row
+    times = sorted(times)
+
+    def applied(job, run, stop_after=None):
+        seen, stops = [], {stop_after}
+
+        def apply(obs, n, info, stored=False):
+            if len(seen) in stops:
+                stops.clear()
+                raise RuntimeError("stopped")
+            seen.append((n, info, sorted(map(str, obs.collect()))))
+            return True
+
+        job.state = SimpleNamespace(apply=apply, last_batch=lambda: seen[-1][0] if seen else None, last_info=lambda: seen[-1][1] if seen else None)
+        with contextlib.suppress(RuntimeError):
+            run(job)
+        run(job)
+        return seen
+
+    alone = applied(incremental.IncrementalPanel(spark, base, str(tmp_path)), lambda job: [job.run(t) for t in times])
+    reads, sources = [], incremental.panel_sources
+    monkeypatch.setattr(incremental, "panel_sources", lambda *a, **bounds: reads.append(bounds) or sources(*a, **bounds))
+    job = incremental.IncrementalPanel(spark, base, str(tmp_path))
+    reads.clear()
+    assert applied(job, lambda job: job.catch_up(times), stop_after=2) == alone and len(alone) == len(times)
+    assert reads == [{"after": None, "until": times[-1]}, {"after": times[1], "until": times[-1]}]
+
+
 def test_a_run_keeps_no_batch_in_memory(spark, tmp_path, odd_dir):
     job = incremental.IncrementalPanel(spark, odd_dir, str(tmp_path))
     job.state = SimpleNamespace(last_batch=lambda: None, last_info=lambda: None, apply=lambda obs, n, info: not obs.is_cached)
