@@ -30,7 +30,7 @@ import json
 from bisect import bisect_left, bisect_right
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import spec
@@ -116,16 +116,24 @@ class PanelState:
     def _write(self, df: DataFrame, path: str, table: str) -> None:
         df.withColumn("month", F.date_format(D, "yyyy-MM")).write.partitionBy("month").parquet(f"{path}/{table}")
 
-    def _add(self, rows: DataFrame, path: str, table: str, months: set[str], manifest: dict,
-             merged: Callable[[DataFrame], DataFrame]) -> None:
-        """Store `rows` as a further part of their `months`; months that have MOST_PARTS become one part."""
-        folders = manifest[table]
-        full = {m for m in months if len(folders.get(m, [])) >= MOST_PARTS}
+    def _add(self, rows: DataFrame, path: str, table: str, manifest: dict, merged: Callable[[DataFrame], DataFrame],
+             report_day: str = "CAST(NULL AS DATE)") -> tuple[set[dt.date], set[dt.date]]:
+        """Store `rows` as a further part of their months; months with more than MOST_PARTS parts become one part.
+
+        Gives the days of the rows and the distinct values of `report_day`, gathered while the rows are written,
+        so that no further pass over the batch is needed to find them.
+        """
+        seen = Observation()
+        self._write(rows.observe(seen, F.collect_set(D).alias("days"), F.collect_set(F.expr(report_day)).alias("reports")), path, table)
+        days, reports = set(seen.get["days"]), set(seen.get["reports"])
+        months = {month_of(d) for d in days}
+        folders = manifest[table] | {m: [*manifest[table].get(m, []), f"{path}/{table}/month={m}"] for m in months}
+        full = {m for m in months if len(folders[m]) > MOST_PARTS}
         if full:
-            in_full = F.date_format(D, "yyyy-MM").isin(sorted(full))
-            rows = merged(self._read(folders, full, rows.schema).unionByName(rows.where(in_full))).unionByName(rows.where(~in_full))
-        self._write(rows, path, table)
-        manifest[table] = folders | {m: [*([] if m in full else folders.get(m, [])), f"{path}/{table}/month={m}"] for m in months}
+            self._write(merged(self._read(folders, full, rows.schema)), path, f"{table}-merged")
+            folders |= {m: [f"{path}/{table}-merged/month={m}"] for m in full}
+        manifest[table] = folders
+        return days, reports
 
     def apply(self, observations: DataFrame, batch_id: int, info: str = "", stored: bool = False) -> bool:
         """Merge one batch of observations (long format) and commit; False when already applied.
@@ -141,20 +149,14 @@ class PanelState:
         if not stored:
             obs.write.parquet(f"{path}/received")
             obs = self.spark.read.schema(obs.schema).parquet(f"{path}/received")
-        # one row per feed and day, however many rows a batch has
-        touched = {(r["feed"], r[D]) for r in obs.select("feed", D).distinct().collect()}
         old, manifest = self._manifest(), self._manifest() | {"info": info}
-        case_months = {month_of(d) for feed, d in touched if feed in CASE_FEEDS}
-        dose_months = {month_of(d) for feed, d in touched if feed not in CASE_FEEDS}
-        if case_months:
-            cases = obs.where(F.col("feed").isin(*CASE_FEEDS)).select("feed", K, D, "value", spec.LOADED_AT)
-            self._add(cases, path, "cases", case_months, manifest, current_cases)
-        if dose_months:
-            doses = obs.where(F.col("feed") == spec.VACCINATIONS.table).select(K, D, F.col("measure").alias("dosis"), "value")
-            self._add(doses, path, "doses", dose_months, manifest, daily_doses)
-        reports = sorted({*map(dt.date.fromisoformat, old["reports"]), *(d for feed, d in touched if feed == spec.CONFIRMED.table)})
+        cases = obs.where(F.col("feed").isin(*CASE_FEEDS)).select("feed", K, D, "value", spec.LOADED_AT)
+        doses = obs.where(F.col("feed") == spec.VACCINATIONS.table).select(K, D, F.col("measure").alias("dosis"), "value")
+        case_days, reported = self._add(cases, path, "cases", manifest, current_cases, f"IF(feed = '{spec.CONFIRMED.table}', {D}, NULL)")
+        dose_days, _ = self._add(doses, path, "doses", manifest, daily_doses)
+        reports = sorted({*map(dt.date.fromisoformat, old["reports"]), *reported})
         manifest["reports"] = [d.isoformat() for d in reports]
-        months = set() if self.dim.isEmpty() else {month_of(d) for d in changed_reports(reports, {d for _, d in touched})}
+        months = set() if self.dim.isEmpty() else {month_of(d) for d in changed_reports(reports, case_days | dose_days)}
         rows = self._refresh(path, reports, months, old, manifest)
         self.store.commit(version, path, str(batch_id), rows, info=json.dumps(manifest))
         return True

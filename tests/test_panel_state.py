@@ -91,6 +91,25 @@ def test_batches_add_parts_and_merge_them_at_the_limit(spark, tmp_path, monkeypa
     assert spark.read.parquet(*manifest["doses"]["2021-01"]).first()["value"] == 3
 
 
+def test_a_batch_is_read_once_for_its_months(spark, tmp_path):
+    """Days and months of a batch come from writing it: each feed's rows are read once, also repeated and odd ones."""
+    rows = [*BATCHES[0], *BATCHES[0][-2:], ("active_cases", 9, "2021-01-04", "casos_activos", None, "2021-06-01")]
+    observations(spark, rows).write.parquet(f"{tmp_path}/batch")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    batch = spark.read.parquet(f"{tmp_path}/batch").mapInArrow(counted, OBSERVATIONS)
+    state = PanelState(spark, f"{tmp_path}/state", dimension(spark), lambda src, cal: build_panel(src, cal=cal))
+    assert state.apply(batch, 0, stored=True)
+    assert reads.value == 2 * len(rows)  # once for the cases and once for the doses
+    assert state._manifest()["reports"] == ["2021-01-04", "2021-01-29", "2021-02-05", "2021-04-02", "2021-04-30", "2021-05-07"]
+    assert state.apply(observations(spark, []), 1) and state.result().count() == 12 and state.updates().count() == 0
+
+
 def test_feeds_that_landed_together_are_one_batch(spark, tmp_path, odd_dir):
     tables, seen = ("confirmed_cases", "vaccinations"), []
     raw = {t: spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in tables}
